@@ -58,3 +58,20 @@ def sizes_array(sizes) -> Column:
                  F.lit(ordered.index(s)).alias("size_rank"))
         for s in sizes
     ])
+
+
+def utc_date(ts) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_iso(ts) -> Column:
+    """ISO-8601 UTC text with microseconds, e.g. ``2026-03-02T06:51:22.582158Z``."""
+    shifted = F.to_utc_timestamp(_col(ts), F.current_timezone())
+    return F.date_format(shifted, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+
+
+def instant(text: str) -> Column:
+    """A timestamp literal; text without a zone is read as UTC."""
+    has_zone = re.search(r"(Z|[+-]\d{2}:?\d{2}|UTC)$", text.strip())
+    return F.lit(text if has_zone else text.strip() + "Z").cast("timestamp")

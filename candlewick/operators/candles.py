@@ -44,7 +44,7 @@ def _ohlcv_aggs(price: str, order_col: str, volume: str) -> list[Column]:
     ]
 
 
-def _expand_sizes(ticks: DataFrame, sizes: Sequence[str], time_col: str) -> DataFrame:
+def expand_sizes(ticks: DataFrame, sizes: Sequence[str], time_col: str) -> DataFrame:
     """One row per tick and size with that size's window start in microseconds."""
     if len(sizes) == 1:
         us = timewin.size_micros(sizes[0])
@@ -63,7 +63,7 @@ def _expand_sizes(ticks: DataFrame, sizes: Sequence[str], time_col: str) -> Data
 
 def aggregate_candles(expanded: DataFrame, price: str = "price", order_col: str = "seq",
                       volume: str = "volume", extra_keys: Sequence[str] = ()) -> DataFrame:
-    """Group ticks already expanded by ``_expand_sizes`` into candles (with a ``ticks`` count)."""
+    """Group ticks already expanded by ``expand_sizes`` into candles (with a ``ticks`` count)."""
     g = expanded.groupBy("symbol", *extra_keys, "window_size", "_size_us", "_start_us").agg(
         *_ohlcv_aggs(price, order_col, volume)
     )
@@ -82,7 +82,7 @@ def candles(ticks: DataFrame, size: str = "1m", time_col: str = "ts", order_col:
     Every non-empty window is returned, including the last, still-open one.  Pass the
     broker's record time as ``time_col`` to window by arrival time instead of trade time.
     """
-    out = aggregate_candles(_expand_sizes(ticks, [size], time_col), order_col=order_col)
+    out = aggregate_candles(expand_sizes(ticks, [size], time_col), order_col=order_col)
     cols = CANDLE_COLUMNS + (["ticks"] if with_ticks else [])
     return out.select(*cols)
 
@@ -90,7 +90,7 @@ def candles(ticks: DataFrame, size: str = "1m", time_col: str = "ts", order_col:
 def multi_candles(ticks: DataFrame, sizes: Sequence[str] = DEFAULT_SIZES, time_col: str = "ts",
                   order_col: str = "seq", with_ticks: bool = False) -> DataFrame:
     """Candles at every size in one table, told apart by ``window_size``; one scan, one shuffle."""
-    out = aggregate_candles(_expand_sizes(ticks, list(sizes), time_col), order_col=order_col)
+    out = aggregate_candles(expand_sizes(ticks, list(sizes), time_col), order_col=order_col)
     cols = CANDLE_COLUMNS + (["ticks"] if with_ticks else [])
     return out.select(*cols)
 
@@ -108,7 +108,7 @@ def closed_candles(ticks: DataFrame, sizes: Sequence[str] = DEFAULT_SIZES, time_
         clock = ticks.select(F.max(time_col)).scalar()
         built = multi_candles(ticks, sizes, time_col, order_col)
         return built.filter(F.col("window_end") <= clock)
-    expanded = _expand_sizes(ticks, list(sizes), time_col)
+    expanded = expand_sizes(ticks, list(sizes), time_col)
     built = aggregate_candles(expanded, order_col=order_col, extra_keys=[clock_by])
     # One row per clock group (a topic's partitions): adaptive execution broadcasts it after
     # measuring it, and falls back to a shuffle join if it is ever large.
@@ -137,7 +137,7 @@ def tag_late(ticks: DataFrame, sizes: Sequence[str] = DEFAULT_SIZES, time_col: s
     ``grace`` (a tick exactly at a window's end closes it).  Lateness is decided per size, so
     a tick can be late for 1m and on time for 5m."""
     clocked = stream_clock(ticks, time_col, order_col, clock_by, rows_per_bucket)
-    x = _expand_sizes(clocked, list(sizes), time_col)
+    x = expand_sizes(clocked, list(sizes), time_col)
     end = F.timestamp_micros(F.col("_start_us") + F.col("_size_us"))
     grace_us = timewin.size_micros(grace)
     late = F.coalesce(
