@@ -41,7 +41,10 @@ def _is_sell():
     return F.coalesce(F.col("signal_type") == "SELL", F.lit(False))
 
 
-def _levels(signals: DataFrame, order_col: str, rows_per_bucket: int) -> DataFrame:
+def levels(signals: DataFrame, order_col: str = "seq",
+           rows_per_bucket: int = scan.ROWS_PER_BUCKET) -> DataFrame:
+    """Signals with ``_sell``, the running open count ``_depth``, the lot number ``_lot``,
+    the stack ``_level`` and the previous / next row at the same level (``prev``, ``next``)."""
     s = signals.withColumn("_sell", _is_sell())
     s = s.withColumn("_delta", F.when(F.col("_sell"), -1).otherwise(1)) \
          .withColumn("_opens", F.when(F.col("_sell"), 0).otherwise(1))
@@ -59,7 +62,7 @@ def lots_and_unmatched(signals: DataFrame, quantity: int = 10, order_col: str =
     Trades have one row per lot: ``open_price`` and ``close_price`` are the signal prices
     rounded half-up to cents and ``pnl = round_half_up((close - open_price) * quantity, 2)``
     on the unrounded closing price.  Unmatched SELLs keep the signal's own columns."""
-    m = _levels(signals, order_col, rows_per_bucket)
+    m = levels(signals, order_col, rows_per_bucket)
     opens = m.filter(~F.col("_sell"))
     closed = F.col("next").isNotNull() & F.col("next._sell")
     open_price = numbers.money("execute_price")

@@ -1,29 +1,95 @@
-"""Streaming jobs (filled in below)."""
+"""Streaming jobs over landed tables.
 
+Each job streams a landed table as it lands (``<root>/<table>*.parquet``), writes through a
+checkpoint under a fresh folder in ``spark.checkpoint.dir``, processes what is available and
+returns the job's output table.  Restarting a job on the same folders resumes from its
+checkpoint.
+"""
 
-def stream_feed_ingest(spark, root):
-    raise NotImplementedError
+from __future__ import annotations
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-def stream_closed_candles(spark, root):
-    raise NotImplementedError
+from candlewick import session
+from candlewick.operators.candles import CANDLE_COLUMNS
+from candlewick.operators.indicators import SIGNAL_COLUMNS
+from candlewick.operators.lots import TRADE_COLUMNS
+from candlewick.streaming import candles as SC
+from candlewick.streaming import common
+from candlewick.streaming import feed as SF
+from candlewick.streaming import lots as SL
+from candlewick.streaming import relay as SR
+from candlewick.streaming import signals as SS
 
 
-def stream_crossover_signals(spark, root):
-    raise NotImplementedError
+def _dirs(spark: SparkSession, job: str, out: str | None):
+    out = out or session.run_dir(spark, job)
+    return out, f"{out}/_checkpoint"
 
 
-def stream_lot_ledger(spark, root):
-    raise NotImplementedError
+def stream_feed_ingest(spark: SparkSession, root: str, out: str | None = None,
+                       max_files: int | None = None) -> DataFrame:
+    """Frames streamed into ticks (frames stop at their first bad element) and a quarantine
+    table of rejected frames."""
+    out, cp = _dirs(spark, "stream_feed_ingest", out)
+    SF.stream_feed_ingest(common.read_stream(spark, root, "feed_frames", max_files), out, cp)
+    return spark.read.parquet(f"{out}/ticks").select("seq", "symbol", "price", "volume", "ts")
 
 
-def stream_outbox_relay(spark, root):
-    raise NotImplementedError
+def stream_closed_candles(spark: SparkSession, root: str, out: str | None = None,
+                          max_files: int | None = None) -> DataFrame:
+    """1m, 5m and 1h candles, each emitted once when its window closes; late ticks dropped."""
+    out, cp = _dirs(spark, "stream_closed_candles", out)
+    SC.stream_closed_candles(common.read_stream(spark, root, "tick_records", max_files), out, cp)
+    return SC.read_closed_candles(spark, out).select(*CANDLE_COLUMNS)
 
 
-def stream_trade_alerts(spark, root):
-    raise NotImplementedError
+def stream_crossover_signals(spark: SparkSession, root: str, out: str | None = None,
+                             max_files: int | None = None) -> DataFrame:
+    """SMA-20/50 crossovers from the bar stream with per-series state."""
+    out, cp = _dirs(spark, "stream_crossover_signals", out)
+    SS.stream_crossover_signals(common.read_stream(spark, root, "bars", max_files),
+                                f"{out}/signals", cp)
+    return spark.read.parquet(f"{out}/signals").select(*SIGNAL_COLUMNS)
 
 
-def stream_dedupe_ticks(spark, root):
-    raise NotImplementedError
+def stream_lot_ledger(spark: SparkSession, root: str, out: str | None = None,
+                      max_files: int | None = None) -> DataFrame:
+    """The lot ledger kept current from the signal stream; returns every lot's latest state."""
+    out, cp = _dirs(spark, "stream_lot_ledger", out)
+    SL.stream_lot_ledger(common.read_stream(spark, root, "signal_records", max_files), out, cp)
+    return SL.read_ledger(spark, out).select(*TRADE_COLUMNS)
+
+
+def stream_outbox_relay(spark: SparkSession, root: str, out: str | None = None,
+                        max_files: int | None = None, every: str | None = None) -> DataFrame:
+    """Outbox changes relayed as typed trade events exactly once (``every`` sets a fixed
+    trigger interval such as ``60 seconds``; by default what is available is relayed)."""
+    out, cp = _dirs(spark, "stream_outbox_relay", out)
+    q = SR.relay_changes(common.read_stream(spark, root, "outbox_rows", max_files), out, cp, every)
+    if every:
+        q.processAllAvailable()
+        q.stop()
+    return spark.read.parquet(f"{out}/trade_events").select(
+        "outbox_id", "id", "symbol", "quantity", "open_price", "close_price", "pnl", "status",
+        "created_at")
+
+
+def stream_trade_alerts(spark: SparkSession, root: str, out: str | None = None,
+                        max_files: int | None = None) -> DataFrame:
+    """One alert per decodable change on the change stream."""
+    out, cp = _dirs(spark, "stream_trade_alerts", out)
+    SR.stream_trade_alerts(common.read_stream(spark, root, "outbox_rows", max_files),
+                           f"{out}/alerts", cp)
+    return spark.read.parquet(f"{out}/alerts").select(
+        "outbox_id", "trade_id", "sender", "recipient", "subject", "body")
+
+
+def stream_dedupe_ticks(spark: SparkSession, root: str, out: str | None = None,
+                        max_files: int | None = None) -> DataFrame:
+    """First arrivals per natural tick key over the tick stream."""
+    out, cp = _dirs(spark, "stream_dedupe_ticks", out)
+    SF.stream_dedupe_ticks(common.read_stream(spark, root, "tick_records", max_files), out, cp)
+    return spark.read.parquet(f"{out}/ticks").select(
+        "seq", "symbol", "price", "volume", "ts", "record_ts", "topic_partition")
