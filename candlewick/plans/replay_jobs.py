@@ -61,24 +61,36 @@ def ticks_to_trades_replay(spark: SparkSession, root: str, out: str | None = Non
 
 def chain_summary(ticks: DataFrame, sizes: Sequence[str] = SIZES) -> DataFrame:
     """One totals row for a ticks-to-lots replay: ticks, candles and signals per size, lots
-    opened and closed, unmatched SELLs and total realized P&L."""
-    candles, signals, trades, unmatched = trades_from_ticks(ticks, None, sizes)
+    opened and closed, unmatched SELLs and total realized P&L.
 
-    def count_of(df: DataFrame, cond=None):
-        c = F.count(F.lit(1)) if cond is None else F.count(F.when(cond, True))
-        return df.select(c).scalar()
+    The stages are computed once (kept in memory and on disk while the totals are taken) and
+    each table is reduced by one aggregate; only the single totals row reaches the driver."""
+    from pyspark import StorageLevel
 
-    # One row of scalar subqueries: each total is its own aggregate, no join between them.
     spark = ticks.sparkSession
-    return spark.range(1).select(
-        count_of(ticks).alias("ticks"),
-        *[count_of(candles, F.col("window_size") == s).alias(f"candles_{s}") for s in sizes],
-        *[count_of(signals, F.col("window_size") == s).alias(f"signals_{s}") for s in sizes],
-        count_of(trades).alias("lots_opened"),
-        count_of(trades, F.col("close_price").isNotNull()).alias("lots_closed"),
-        count_of(unmatched).alias("unmatched_sells"),
-        trades.select(F.coalesce(F.sum("pnl"), F.lit(0)).cast(numbers.MONEY)).scalar().alias("total_pnl"),
-    )
+    candles = C.multi_candles(ticks, sizes).persist(StorageLevel.MEMORY_AND_DISK)
+    signals = I.crossover_signals(candles).persist(StorageLevel.MEMORY_AND_DISK)
+    ordered = L.signal_order(signals, sizes)
+    trades, unmatched = L.lots_and_unmatched(ordered, order_col="_order")
+    try:
+        def per_size(df):
+            return df.agg(*[F.count(F.when(F.col("window_size") == s, True)).alias(s)
+                            for s in sizes]).first()
+
+        n_ticks = ticks.count()
+        c, s_ = per_size(candles), per_size(signals)
+        t = trades.agg(F.count(F.lit(1)).alias("opened"), F.count("close_price").alias("closed"),
+                       F.coalesce(F.sum("pnl"), F.lit(0)).cast(numbers.MONEY).alias("pnl")).first()
+        lonely = unmatched.count()
+    finally:
+        signals.unpersist()
+        candles.unpersist()
+    row = [n_ticks, *[c[s] for s in sizes], *[s_[s] for s in sizes], t["opened"], t["closed"],
+           lonely, t["pnl"]]
+    names = ["ticks", *[f"candles_{s}" for s in sizes], *[f"signals_{s}" for s in sizes],
+             "lots_opened", "lots_closed", "unmatched_sells"]
+    schema = ", ".join(f"{n} bigint" for n in names) + ", total_pnl decimal(18,2)"
+    return spark.createDataFrame([tuple(row)], schema)
 
 
 def frames_round_trip(ticks: DataFrame) -> DataFrame:
