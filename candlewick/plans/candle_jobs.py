@@ -204,3 +204,43 @@ LATE_TICK_REPORT_SQL = f"""{_CLOCKED}
 SELECT symbol, window_size, count(*) AS ticks,
        count(*) FILTER (WHERE clock >= window_end) AS late_ticks
 FROM s GROUP BY symbol, window_size"""
+
+
+def _closed_sql(time_col: str, clock_by: str | None, drop_late: bool, where: str = "") -> str:
+    """Candles at the three sizes, optionally dropping late ticks, keeping closed windows.
+
+    The clock is the largest ``time_col`` among earlier arrivals (per ``clock_by`` group when
+    given); a window is closed when the largest ``time_col`` of its group has reached its end."""
+    part = f"PARTITION BY {clock_by} " if clock_by else ""
+    key = f", {clock_by}" if clock_by else ""
+    clocks = (f"(SELECT {clock_by}, max({time_col}) AS final_clock FROM tick_records GROUP BY {clock_by})"
+              if clock_by else f"(SELECT max({time_col}) AS final_clock FROM tick_records)")
+    join_on = f"USING ({clock_by})" if clock_by else "ON true"
+    late = "AND (clock IS NULL OR clock < window_end)" if drop_late else ""
+    return f"""{_DISTINCT_TICKS}, c AS (
+  SELECT *, max({time_col}) OVER ({part}ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS clock
+  FROM t {where}), s AS (
+  SELECT c.*, z.window_size, z.secs,
+         to_timestamp((epoch_ms({time_col}) // (secs * 1000)) * secs) AS window_start,
+         to_timestamp((epoch_ms({time_col}) // (secs * 1000)) * secs + secs) AS window_end
+  FROM c, {_SIZES}), g AS (
+  SELECT symbol{key}, window_size, window_start, window_end,
+         arg_min(price, seq) AS open, max(price) AS high, min(price) AS low,
+         arg_max(price, seq) AS close, sum(volume) AS volume
+  FROM s WHERE true {late} GROUP BY ALL)
+SELECT symbol, window_size, window_start, window_end, open, high, low, close, volume
+FROM g JOIN {clocks} f {join_on} WHERE window_end <= final_clock"""
+
+
+# Zero-grace candles on trade time with one global clock: late ticks dropped per size.
+CANDLE_SERVICE_SQL = _closed_sql("ts", None, True)
+# The same on record time with one clock per topic partition.
+CANDLE_SERVICE_PARITY_SQL = _closed_sql("record_ts", "topic_partition", True)
+# All ticks count; a window closes on its topic partition's largest trade time.
+CLOSED_CANDLES_PARTITION_CLOCK_SQL = _closed_sql("ts", "topic_partition", False)
+
+# 1m, 5m and 1h candles of watchlist symbols.
+WATCHLIST_CANDLES_SQL = MULTI_RESOLUTION_CANDLES_SQL.replace(
+    "SELECT DISTINCT ON (seq) * FROM tick_records)",
+    "SELECT DISTINCT ON (seq) * FROM tick_records "
+    "WHERE symbol IN (SELECT symbol FROM instruments WHERE subscribed))", 1)
