@@ -16,6 +16,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from candlewick.functions import timewin
 from candlewick.operators import scan
@@ -29,8 +30,18 @@ CANDLE_COLUMNS = ["symbol", "window_size", "window_start", "window_end",
 def distinct_ticks(ticks: DataFrame, order_col: str = "seq") -> DataFrame:
     """One row per arrival ordinal: rows landed twice under the same ``seq`` are copies.
 
-    The shuffle is on ``seq`` alone, so it is evenly spread whatever the symbol mix."""
-    return ticks.dropDuplicates([order_col])
+    Planned as a hash aggregate: the group key is ``seq`` plus the variable-width columns
+    (equal in copies), and fixed-width columns are carried with ``max``, which is the value
+    itself for copies.  Unused columns are pruned from the scan, and the shuffle is spread by
+    ``seq``, evenly whatever the symbol mix."""
+    fixed = (T.NumericType, T.BooleanType, T.TimestampType, T.TimestampNTZType, T.DateType)
+    keys = [order_col] + [f.name for f in ticks.schema.fields
+                          if f.name != order_col and not isinstance(f.dataType, fixed)]
+    carried = [f.name for f in ticks.schema.fields if f.name not in keys]
+    if not carried:
+        return ticks.dropDuplicates(keys)
+    out = ticks.groupBy(*keys).agg(*[F.max(c).alias(c) for c in carried])
+    return out.select(*ticks.columns)
 
 
 def _ohlcv_aggs(price: str, order_col: str, volume: str) -> list[Column]:
