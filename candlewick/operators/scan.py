@@ -131,21 +131,16 @@ def neighbors(
         F.lag(row).over(inside).alias("_prev_in"),
         F.lead(row).over(inside).alias("_next_in"),
     )
-    # First and last row of every (keys, bucket): the rows with no predecessor or successor
-    # inside their bucket.  At most two rows per bucket reach this aggregate.
-    ends = (
-        scanned.filter(F.col("_prev_in").isNull() | F.col("_next_in").isNull())
-        .groupBy(*keys, _BUCKET)
-        .agg(F.min_by(row, F.col(order_col)).alias("_first"),
-             F.max_by(row, F.col(order_col)).alias("_last"))
-    )
+    # Each (keys, bucket) has exactly one first row (no predecessor inside the bucket) and one
+    # last row (no successor).  Ordering those small tables by bucket links every bucket to
+    # the last row of the bucket before it and the first row of the bucket after it.
     over_buckets = Window.partitionBy(*keys).orderBy(_BUCKET)
-    links = ends.select(
-        *keys, _BUCKET,
-        F.lag("_last").over(over_buckets).alias("_prev_bucket"),
-        F.lead("_first").over(over_buckets).alias("_next_bucket"),
-    )
-    joined = scanned.join(links, on=[*keys, _BUCKET], how="left")
+    lasts = scanned.filter(F.col("_next_in").isNull()).select(
+        *keys, _BUCKET, F.lag(row).over(over_buckets).alias("_prev_bucket"))
+    firsts = scanned.filter(F.col("_prev_in").isNull()).select(
+        *keys, _BUCKET, F.lead(row).over(over_buckets).alias("_next_bucket"))
+    joined = (scanned.join(lasts, on=[*keys, _BUCKET], how="left")
+              .join(firsts, on=[*keys, _BUCKET], how="left"))
     return joined.select(
         *[F.col(c) for c in df.columns],
         F.coalesce("_prev_in", "_prev_bucket").alias(prev_name),
