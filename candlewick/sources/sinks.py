@@ -45,3 +45,12 @@ def write_batch(df: DataFrame, path: str, batch_id, partition_by: Sequence[str]
     (df.withColumn("batch", F.lit(str(batch_id))).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch", *partition_by).parquet(path))
+
+
+def write_state(df: DataFrame, path: str, batch_id) -> None:
+    """Write one micro-batch's state to its own folder ``<path>/batch=<id>``.
+
+    Unlike a partitioned write, this leaves a readable folder even when the state is empty
+    (for example when every open lot was closed), so the next batch never mistakes an older
+    batch's state for the current one."""
+    df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")

@@ -81,11 +81,11 @@ def closed_candle_batch(batch: DataFrame, batch_id: int, out: str,
         "symbol", "window_size", F.timestamp_micros("_start_us").alias("window_start"),
         F.timestamp_micros(end_us).alias("window_end"), "open", "high", "low", "close", "volume")
     sinks.write_batch(emitted, f"{out}/candles", batch_id)
-    sinks.write_batch(parts.filter(~F.col("_closed")).drop("_closed"), open_path, batch_id)
+    sinks.write_state(parts.filter(~F.col("_closed")).drop("_closed"), open_path, batch_id)
     late = x.filter("late").select("seq", "symbol", "price", "volume", "ts", "window_size", "clock")
     sinks.write_batch(late, f"{out}/late_ticks", batch_id)
     state = spark.createDataFrame([(clock1, seq1)], "clock_us long, seq long")
-    sinks.write_batch(state, clock_path, batch_id)
+    sinks.write_state(state, clock_path, batch_id)
 
 
 def stream_closed_candles(ticks: DataFrame, out: str, checkpoint: str,

@@ -117,8 +117,8 @@ def ledger_batch(batch: DataFrame, batch_id: int, out: str, quantity: int = 10)
             timewin.utc_iso(F.col("created_at")).alias("createdAt")),
             {"ignoreNullFields": "false"}))
     sinks.write_batch(changes, f"{out}/changes", batch_id)
-    sinks.write_batch(new_stack, stack_path, batch_id)
-    sinks.write_batch(new_counters, count_path, batch_id)
+    sinks.write_state(new_stack, stack_path, batch_id)
+    sinks.write_state(new_counters, count_path, batch_id)
 
 
 def stream_lot_ledger(signals: DataFrame, out: str, checkpoint: str, quantity: int = 10,

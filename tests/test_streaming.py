@@ -103,3 +103,27 @@ def test_dedupe_and_relay_streams(spark, data_dir, tmp_path):
     relayed = stream_jobs.stream_outbox_relay(spark, str(oroot), str(tmp_path / "relay"), max_files=1)
     exp = E.trade_events(tables.outbox_rows(spark, str(src)))
     _same(relayed, exp, ["outbox_id", "id", "symbol", "status"])
+
+
+def test_emptied_stack_is_not_resurrected(spark, tmp_path):
+    # Made-up signals in three landed files: BUY; SELL (stack now empty); SELL (nothing left).
+    from datetime import datetime, timezone
+    from candlewick import schemas
+    t = datetime(2026, 3, 2, 15, 0, tzinfo=timezone.utc)
+    rows = [[(1, t, "AAA", "1m", "BUY", 10.0, 0.0, 0.0, t)],
+            [(2, t, "AAA", "1m", "SELL", 12.0, 0.0, 0.0, t)],
+            [(3, t, "AAA", "1m", "SELL", 15.0, 0.0, 0.0, t)]]
+    root, out = tmp_path / "landed", tmp_path / "job"
+    root.mkdir()
+    base = time.time() - 1000
+    for i, r in enumerate(rows):
+        staged = tmp_path / f"stage{i}"
+        spark.createDataFrame(r, schemas.SIGNAL_RECORDS).coalesce(1).write.parquet(str(staged))
+        (part,) = [p for p in staged.iterdir() if p.name.endswith(".parquet")]
+        target = root / f"signal_records-{i:03d}.parquet"
+        target.write_bytes(part.read_bytes())
+        os.utime(target, (base + 10 * i, base + 10 * i))
+    got = stream_jobs.stream_lot_ledger(spark, str(root), str(out), max_files=1).collect()
+    assert [(r.id, r.status, str(r.close_price)) for r in got] == [(1, "CLOSED", "12.00")]
+    changes = spark.read.parquet(str(out / "changes")).filter("event_type = 'TRADE_CLOSED'")
+    assert changes.count() == 1
