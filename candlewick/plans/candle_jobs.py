@@ -55,12 +55,13 @@ def late_tick_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def candles_by_record_time(spark: SparkSession, root: str) -> DataFrame:
-    """1m candles windowed on the broker's record time, as the live candle service does."""
+    """1m candles windowed on the broker's record time, as a stream processor that windows
+    messages by their append time sees them."""
     return C.candles(_ticks(spark, root), "1m", time_col="record_ts").select(*OHLCV)
 
 
 def candle_service_parity(spark: SparkSession, root: str) -> DataFrame:
-    """The live candle service replayed exactly: record-time windows, one clock per topic
+    """A zero-grace stream candle service replayed exactly: record-time windows, one clock per topic
     partition, zero grace, late ticks dropped, only closed windows."""
     built, _ = C.candles_dropping_late(_ticks(spark, root), time_col="record_ts",
                                        clock_by="topic_partition")
