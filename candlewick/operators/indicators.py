@@ -64,9 +64,10 @@ def crossover_signals(candles: DataFrame, short: int = 20, long: int = 50,
     SELL for the reverse, looking back one bar.
 
     ``warmup="compat"`` evaluates from bar ``long`` on and treats a previous average that is
-    not yet defined as 0, so bar ``long`` can emit a SELL from the warm-up zero, as a detector that
-    stores undefined averages as 0 does.  ``"strict"`` needs real previous averages (from bar ``long + 1``).  Each
-    signal carries both averages, the bar's close as price and the bar's end as time.
+    not yet defined as 0, so bar ``long`` can emit a SELL from the warm-up zero, as a detector
+    that stores undefined averages as 0 does.  ``"strict"`` needs real previous averages
+    (from bar ``long + 1``).  Each signal carries both averages, the bar's close as price and
+    the bar's end as time.
     """
     if warmup not in ("compat", "strict"):
         raise ValueError("warmup must be 'compat' or 'strict'")
