@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick import session
-from candlewick.llm import exact_dedup, mixing, packing
+from candlewick.llm import disclosure, exact_dedup, mixing, near_dup, ngram_lm, packing, quality
 from candlewick.llm.store import text_of
 from candlewick.sources.tables import table_path
 
@@ -50,3 +50,47 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     pieces = pieces.select("doc_id", "start", F.col("length").cast("long").alias("length"),
                            F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     return packing.pack(pieces)
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and places of personal data, and of terms that reveal it, in every document."""
+    found = disclosure.find_personal_data(table(spark, root, "documents").select("doc_id", "text"))
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    base = F.filter("spans", lambda s: s["rank"] < len(disclosure.KINDS))
+
+    def count(kind: str):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, disclosure.KINDS), F.sha2(listed(base), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
+
+
+def _held_out(parts: int, part: int):
+    """Whether a document belongs to the part set aside for testing, by its id's checksum."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts == part
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """A quality score for every document, learned from four fifths of the labels."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    labels = table(spark, root, "labels").where(~_held_out(5, 0))
+    scored = quality.add_score(docs, quality.fit_quality(docs, labels))
+    return scored.select("doc_id", _held_out(5, 0).alias("held_out"), "score",
+                         (F.col("score") >= quality.GOOD).cast("int").alias("predicted"))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's class of near duplicates, and to how many others it is linked."""
+    return near_dup.near_duplicates(table(spark, root, "documents"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely a language model of six sevenths of the documents finds every document."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    scores = ngram_lm.score_texts(docs, ~_held_out(7, 2))
+    return scores.select("doc_id", _held_out(7, 2).alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")

@@ -17,7 +17,7 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     The table cuts the lineage, survives lost executors, fixes values that depend on how
     rows were dealt out, and gives later joins a measured size to plan with."""
     path = session.run_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
