@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -19,6 +21,16 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def slices(batches: Iterable[pa.RecordBatch], text: int, most: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches in batches of at most about ``most`` bytes of the column ``text``,
+    unless one text is longer; this bounds the memory that their words take."""
+    for batch in batches:
+        size = np.cumsum(pc.binary_length(batch.column(text)).to_numpy(zero_copy_only=False))
+        first = np.flatnonzero(np.diff(size // most, prepend=-1)) if len(size) else []
+        for a, b in zip(first, [*first[1:], len(size)]):
+            yield batch.slice(a, b - a)
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and where each text's words begin (and the last end)."""
     words = pc.ascii_split_whitespace(texts.cast(pa.large_string()))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.llm.hashing import distinct, mixed, shingle_hashes, word_hashes
+from candlewick.llm.hashing import distinct, mixed, shingle_hashes, slices, word_hashes
 from candlewick.llm.store import saved, text_of
 
 HASHES = 96
@@ -71,14 +71,14 @@ def _matrix(column: pa.Array, dtype) -> np.ndarray:
 def _nodes(docs: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
     """Every document's set, and one node for each different set, named by its least id."""
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                values, bounds = _sets(batch.column(1), size)
-                sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(v, dtype=np.uint64)]) for v in (values, mixed(values))]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(np.diff(bounds)),
-                     *[pa.array((s[bounds[1:]] - s[bounds[:-1]]).astype(np.int64)) for s in sums],
-                     _binary(_signatures(values, bounds))], ["id", "shingles", "set_a", "set_b", "signature"])
+        for batch in slices(batches, 1):
+            values, bounds = _sets(batch.column(1), size)
+            sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(v, dtype=np.uint64)])
+                    for v in (values, mixed(values))]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(np.diff(bounds)),
+                 *[pa.array((s[bounds[1:]] - s[bounds[:-1]]).astype(np.int64)) for s in sums],
+                 _binary(_signatures(values, bounds))], ["id", "shingles", "set_a", "set_b", "signature"])
 
     kind = docs.schema["id"].dataType.simpleString()
     sets = saved(docs.mapInArrow(
@@ -178,15 +178,14 @@ def _verified(docs: DataFrame, pairs: DataFrame, threshold: float, size: int) ->
     parts = max(1, needed.count() // BLOCK)
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                values, bounds = _sets(batch.column(1), size)
-                content = pa.Array.from_buffers(pa.binary(), batch.num_rows, [
-                    None, pa.py_buffer((bounds * 8).astype(np.int32)), pa.py_buffer(values)])
-                yield pa.RecordBatch.from_arrays([batch.column(0), content], ["id", "set"])
+        for batch in slices(batches, 1):
+            values, bounds = _sets(batch.column(1), size)
+            content = pa.Array.from_buffers(pa.binary(), batch.num_rows, [
+                None, pa.py_buffer((bounds * 8).astype(np.int32)), pa.py_buffer(values)])
+            yield pa.RecordBatch.from_arrays([batch.column(0), content], ["id", "set"])
 
     ids = saved(needed.select("id").distinct(), "near-ids")
-    sets = docs.join(ids, "id", "left_semi").mapInArrow(listed, f"id {kind}, set binary")
+    sets = docs.join(ids.hint("shuffle_hash"), "id", "left_semi").mapInArrow(listed, f"id {kind}, set binary")
     part = F.pmod("group", F.lit(parts)).alias("part")
 
     def checked(sets: pa.Table, pairs: pa.Table) -> pa.Table:

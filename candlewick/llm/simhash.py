@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.llm.hashing import distinct, mixed, shingle_hashes, word_hashes
+from candlewick.llm.hashing import distinct, mixed, shingle_hashes, slices, word_hashes
 from candlewick.llm.store import text_of
 
 SHORT = 128  # words; the characters' say fades out towards this length
@@ -66,11 +66,10 @@ def add_fingerprints(docs: DataFrame, text_cols: Sequence[str] = ("text",),
     width = len(others)
 
     def computed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                prints = [pa.array([f"{v:016x}" for v in fingerprint(batch.column(width + k)).tolist()])
-                          for k in range(len(names))]
-                yield pa.RecordBatch.from_arrays([*batch.columns[:width], *prints], [*others, *names])
+        for batch in slices(batches, width):
+            prints = [pa.array([f"{v:016x}" for v in fingerprint(batch.column(width + k)).tolist()])
+                      for k in range(len(names))]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:width], *prints], [*others, *names])
 
     return docs.select(*others, *[text_of(c).alias(f"_text{k}") for k, c in enumerate(text_cols)]
                        ).mapInArrow(computed, schema)
