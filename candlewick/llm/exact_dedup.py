@@ -40,6 +40,8 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     shared = saved(own.groupBy(*keys).count().where("count > 1")
                    .select(*keys, F.monotonically_increasing_id().alias("_radix_group")),
                    "radix-groups")
+    # Texts are dealt out by their first digits at every size; the groups are the hashed side.
+    shared = shared.hint("shuffle_hash")
     alone = own.join(shared, keys, "left_anti").select(
         *columns, F.col(id_col).alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
         F.lit(True).alias("kept"))
