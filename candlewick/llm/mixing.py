@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from candlewick.llm.store import WORD, saved, text_of, without
 
-# Ranks fall into this many buckets per source, so that only one bucket needs an exact order.
-BUCKETS = 1 << 16
 PLAN_COLUMNS = ("source_size", "target", "copies")
 
 
@@ -66,22 +64,26 @@ def mixture_plan(sizes: DataFrame, weights: Sequence[float] = (1, 2, 3), most: i
     read again.  The last place of a sample goes to the document left over whose size comes
     closest to the words still missing.
     """
+    # Ranks fall into buckets, as many as a bucket has rows, so that only one of a source's needs
+    # an exact order.
+    buckets = 1 << (sizes.count().bit_length() // 2)
     targets = (source_targets(sizes, weights, most, source_col)
                .withColumn("_rate", F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)))
                .withColumn("_whole", F.floor("_rate"))
                .withColumn("_share", F.col("_rate") - F.col("_whole"))
+              .withColumn("_buckets", F.lit(buckets))
                .withColumn("_missing", F.col("target") - F.col("_whole") * F.col("source_size")))
     targets = saved(targets, "mixture-targets")
     ranked = (_with_source(sizes, targets, source_col).where("_share > 0")
               .withColumn("_rank", _rank(id_col, seed))
-              .withColumn("_bucket", F.floor(F.col("_rank") / (1 + F.col("_rank")) * BUCKETS)))
+              .withColumn("_bucket", _bucket()))
 
     # The bucket in which each source's words run out, then the exact place in it.
-    buckets = (ranked.groupBy(source_col, "_bucket")
+    filled = (ranked.groupBy(source_col, "_bucket")
                .agg(F.sum("size").alias("_words"), F.first("_missing").alias("_missing"))
                .withColumn("_through", F.sum("_words").over(
                    Window.partitionBy(source_col).orderBy("_bucket"))))
-    edge = saved(buckets.where("_through >= _missing").groupBy(source_col).agg(
+    edge = saved(filled.where("_through >= _missing").groupBy(source_col).agg(
         F.min("_bucket").alias("_edge"), F.min_by(F.col("_through") - F.col("_words"), "_bucket")
         .alias("_before")), "mixture-edge")
     order = Window.partitionBy(source_col).orderBy("_rank", id_col)
@@ -110,10 +112,13 @@ def _with_source(rows: DataFrame, per_source: DataFrame, source_col: str,
     return rows.join(other, rows[source_col].eqNullSafe(other["_source"]), how).drop("_source")
 
 
+def _bucket() -> Column:
+    return F.floor(F.col("_rank") / (1 + F.col("_rank")) * F.col("_buckets"))
+
+
 def _in_sample(id_col: str) -> Column:
     last = F.col("_last")
-    bucket = F.floor(F.col("_rank") / (1 + F.col("_rank")) * BUCKETS)
-    return F.coalesce((bucket < F.col("_edge"))
+    return F.coalesce((_bucket() < F.col("_edge"))
                       | (F.struct(F.col("_rank"), F.col(id_col)) <= last), F.lit(False))
 
 

@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlewick.llm.hashing import slices
 from candlewick.llm.store import saved, text_of, without
 
 # Word parts whose ids a worker remembers; beyond that it starts afresh.
@@ -121,9 +122,7 @@ def token_pieces(docs: DataFrame, definition: str, window: int = 4096, end_id: i
         if tokenizer is None:
             _TOKENIZERS.clear()
             tokenizer = _TOKENIZERS[hash(definition)] = WordTokenizer(definition)
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in slices(batches, 1, 16 << 20):
             ids, bounds = tokenizer.encode(batch.column(1), end_id)
             tokens = np.diff(bounds)
             count = -(-tokens // window)
