@@ -2,8 +2,9 @@
 
 Documents are sets of word shingles.  Those with equal sets are one node.  Nodes that agree on
 a band of MinHash values are candidates; their values are compared step by step, and a pair is
-dropped as soon as its similarity is unlikely to reach the threshold.  What is left is verified
-on the full shingle sets.  Groups of any size are worked in blocks of bounded size.
+dropped as soon as its similarity is unlikely to reach the threshold.  What the others connect is
+verified on the full shingle sets.  Groups of any size are worked in blocks of bounded size, and
+each block gives a row or two per member, never one per pair.
 """
 
 from __future__ import annotations
@@ -89,7 +90,7 @@ def _nodes(docs: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
 
 
 def _candidates(nodes: DataFrame, threshold: float, tolerance: float) -> DataFrame:
-    """Pairs ``a`` < ``b`` of nodes that may reach the threshold, each once."""
+    """Links ``a``, ``b`` that connect all nodes which may reach the threshold together."""
     kind = nodes.schema["node"].dataType.simpleString()
 
     def banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,18 +100,17 @@ def _candidates(nodes: DataFrame, threshold: float, tolerance: float) -> DataFra
                 keys = mixed(bands + mixed(np.arange(bands.shape[1])))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(np.repeat(np.arange(len(bands)), bands.shape[1]))),
-                     pa.array(np.tile(np.arange(bands.shape[1], dtype=np.int32), len(bands))),
-                     pa.array(keys.ravel().astype(np.int64))], ["node", "band", "key"])
+                     pa.array(keys.ravel().astype(np.int64))], ["node", "key"])
 
     full = nodes.where("shingles > 0").select("node", "signature")
-    keys = full.mapInArrow(banded, f"node {kind}, band int, key long")
+    keys = full.mapInArrow(banded, f"node {kind}, key long")
     shared = saved(keys.groupBy("key").count().where("count > 1"), "near-buckets")
     own, blocks = F.pmod(F.xxhash64("node"), F.col("blocks")), F.ceil(F.col("count") / BLOCK)
     members = (keys.join(shared, "key").withColumn("blocks", blocks).withColumn("own", own)
                .join(full, "node")
                .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
                .select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-                       "own", "band", "node", "signature"))
+                       "own", "node", "signature"))
     least = least_matches(threshold, tolerance)
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,77 +132,102 @@ def _candidates(nodes: DataFrame, threshold: float, tolerance: float) -> DataFra
                  .mapInArrow(compared, f"a {kind}, b {kind}"), "near-candidates")
 
 
+def _connected(count: int, one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """The first row that each of ``count`` rows is connected to by the pairs ``one``, ``two``."""
+    first = np.arange(count)
+    while True:
+        least = np.minimum(first[one], first[two])
+        if (least == first[one]).all() and (least == first[two]).all():
+            return first
+        np.minimum.at(first, one, least)
+        np.minimum.at(first, two, least)
+
+
 def _pairs(rows: pa.Table, group: np.ndarray, least: list[int]) -> Iterator[pa.RecordBatch]:
-    """Pairs within each group of sorted rows that survive the comparison."""
-    values = _matrix(rows["signature"], np.uint16)
-    bands = values.view(np.uint64)
-    band, own, node = (rows[c].to_numpy() for c in ("band", "own", "node"))
+    """Links between the members of each group of sorted rows that survive the comparison."""
+    values, found = _matrix(rows["signature"], np.uint16), []
+    own, node = rows["own"].to_numpy(), rows["node"]
     across = group[1] != group[2]
     for apart in range(1, len(values)):
         one = np.flatnonzero((group[:, apart:] == group[:, :-apart]).all(axis=0))
         if not len(one):
-            return
-        two = one + apart
+            break
         # Two blocks meet to compare across; within a block its own group does.
-        keep = ~across[one] | (own[one] != own[two])
-        one, two = one[keep], two[keep]
-        # Of several shared bands the first one gives the pair.
-        keep = (bands[one] == bands[two]).argmax(axis=1) == band[one]
-        one, two = one[keep], two[keep]
+        one = one[~across[one] | (own[one] != own[one + apart])]
         matches = np.zeros(len(one), np.int64)
         for step, enough in enumerate(least):
             part = slice(step * STEP, (step + 1) * STEP)
-            matches += (values[one, part] == values[two, part]).sum(axis=1)
-            keep = matches >= enough
-            one, two, matches = one[keep], two[keep], matches[keep]
-        if len(one):
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(node[one], node[two])),
-                                              pa.array(np.maximum(node[one], node[two]))], ["a", "b"])
-
-
-def _verified(docs: DataFrame, pairs: DataFrame, threshold: float, size: int) -> DataFrame:
-    """The pairs whose shingle sets reach the threshold, with their similarity.
-
-    A pair is worked where the least neighbour of its first node collects its group, so that
-    a dense group's sets are sent once, or once per pair of blocks if it is large."""
+            matches += (values[one, part] == values[one + apart, part]).sum(axis=1)
+            one, matches = one[matches >= enough], matches[matches >= enough]
+        found.append((one, one + apart))
+    if found:
+        first = _connected(len(values), *(np.concatenate(x) for x in zip(*found)))
+        linked = np.flatnonzero(first != np.arange(len(first)))
+        yield pa.RecordBatch.from_arrays(
+            [node.take(pa.array(i)).combine_chunks() for i in (linked, first[linked])], ["a", "b"])
+
+
+def _common(sets: list[np.ndarray]) -> np.ndarray:
+    """How many values each two sets share, counted for a bounded number of values at a time."""
+    size = [len(s) for s in sets]
+    _, value = np.unique(np.concatenate(sets), return_inverse=True)
+    order = np.argsort(value, kind="stable")
+    value, owner = value[order], np.repeat(np.arange(len(sets)), size)[order]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for first in range(0, int(value[-1]) + 1, 4096):
+        a, b = np.searchsorted(value, [first, first + 4096])
+        holds = np.zeros((len(sets), min(4096, int(value[-1]) + 1 - first)), np.float32)
+        holds[owner[a:b], value[a:b] - first] = 1
+        common += holds @ holds.T
+    return common
+
+
+def _verified(docs: DataFrame, nodes: DataFrame, candidates: DataFrame, threshold: float,
+              size: int) -> DataFrame:
+    """Exact links among connected candidates: per ``node`` and block the documents it is linked
+    to (``others``), and a link to ``first`` that keeps connected nodes connected."""
     kind = docs.schema["id"].dataType.simpleString()
-    both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    leader = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("leader"))
-    led = pairs.join(leader, "a")
-    blocks = led.groupBy("leader").agg(
-        F.ceil(F.approx_count_distinct("b") / BLOCK).alias("blocks"))
-    place = [F.pmod(F.xxhash64(c), F.col("blocks")) for c in ("a", "b")]
-    led = saved(led.join(blocks, "leader").select("a", "b", F.xxhash64("leader", *place).alias("group")), "near-groups")
-    needed = led.select("group", F.col("a").alias("id")).union(led.select("group", "b")).distinct()
-    needed = saved(needed, "near-needed")
-    parts = max(1, needed.count() // BLOCK)
+    groups = components(candidates)
+    blocks = groups.groupBy("least").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    members = saved(groups.join(blocks, "least").join(nodes.select("node", "copies"), "node")
+                    .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks"))), "near-members")
+    parts = max(1, members.count() // BLOCK)
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1):
             values, bounds = _sets(batch.column(1), size)
             content = pa.Array.from_buffers(pa.binary(), batch.num_rows, [
                 None, pa.py_buffer((bounds * 8).astype(np.int32)), pa.py_buffer(values)])
-            yield pa.RecordBatch.from_arrays([batch.column(0), content], ["id", "set"])
-
-    ids = saved(needed.select("id").distinct(), "near-ids")
-    sets = docs.join(ids.hint("shuffle_hash"), "id", "left_semi").mapInArrow(listed, f"id {kind}, set binary")
-    part = F.pmod("group", F.lit(parts)).alias("part")
-
-    def checked(sets: pa.Table, pairs: pa.Table) -> pa.Table:
-        content = {i: np.frombuffer(s, np.uint64) for i, s in zip(sets["id"].to_pylist(), sets["set"].to_pylist())}
-        rows = []
-        for a, b in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist()):
-            x, y = content[a], content[b]
-            at = np.minimum(np.searchsorted(y, x), len(y) - 1)
-            common = int((y[at] == x).sum())
-            rows.append(common / (len(x) + len(y) - common))
-        close = pa.array(rows, pa.float64())
-        return pa.table([pairs["a"], pairs["b"], close], ["a", "b", "similarity"])
-
-    located = needed.select(part, "id").distinct().join(sets, "id")
-    return saved(located.groupBy("part").cogroup(led.select(part, "a", "b").groupBy("part"))
-                 .applyInArrow(checked, f"a {kind}, b {kind}, similarity double")
-                 .where(F.col("similarity") >= threshold), "near-links")
+            yield pa.RecordBatch.from_arrays([batch.column(0), content], ["node", "set"])
+
+    ids = members.select(F.col("node").alias("id")).hint("shuffle_hash")
+    sets = docs.join(ids, "id", "left_semi").mapInArrow(listed, f"node {kind}, set binary")
+    i, j = F.least("own", "other"), F.greatest("own", "other")
+    met = (members.join(sets, "node")
+           .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+           .select(F.pmod(F.xxhash64("least", i, j), F.lit(parts)).alias("part"), "least", i.alias("i"),
+                   j.alias("j"), "own", "node", "copies", "set"))
+
+    def checked(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("least", "ascending"), ("i", "ascending"), ("j", "ascending")]).combine_chunks()
+        group = np.stack([table[c].to_numpy() for c in ("least", "i", "j")])
+        starts = np.flatnonzero(np.r_[True, (group[:, 1:] != group[:, :-1]).any(axis=0)])
+        own, copies = table["own"].to_numpy(), table["copies"].to_numpy()
+        first, others = np.arange(len(table)), np.zeros(len(table), np.int64)
+        for a, b in zip(starts, [*starts[1:], len(table)]):
+            rows = [np.frombuffer(s, np.uint64) for s in table["set"].slice(a, b - a).to_pylist()]
+            length, common = np.array([len(r) for r in rows]), _common(rows)
+            close = common >= threshold * (length[:, None] + length - common) - 1e-6
+            np.fill_diagonal(close, False)
+            if group[1, a] != group[2, a]:
+                close &= own[a:b, None] != own[a:b]
+            others[a:b] = close @ copies[a:b]
+            first[a:b] = a + _connected(b - a, *np.nonzero(close))
+        return pa.table([table["node"], table["node"].take(pa.array(first)), pa.array(others)],
+                        ["node", "first", "others"])
+
+    return saved(met.groupBy("part").applyInArrow(checked, f"node {kind}, first {kind}, others long")
+                 .where("others > 0"), "near-links")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -240,12 +265,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     docs = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
     sets, nodes = _nodes(docs, size)
-    links = _verified(docs, _candidates(nodes, threshold, tolerance), threshold, size)
-    sizes = nodes.select("node", "copies")
-    both = links.select("a", "b").union(links.select("b", "a"))
-    others = (both.join(sizes.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node"))
-              .agg(F.sum("copies").alias("others")))
-    rows = (nodes.join(components(links), "node", "left").join(others, "node", "left")
+    links = _verified(docs, nodes, _candidates(nodes, threshold, tolerance), threshold, size)
+    others = links.groupBy("node").agg(F.sum("others").alias("others"))
+    connected = components(links.where("node != first").select(F.col("node").alias("a"), F.col("first").alias("b")))
+    rows = (nodes.join(connected, "node", "left").join(others, "node", "left")
             .withColumn("class_id", F.coalesce("least", "node")))
     classes = rows.groupBy("class_id").agg(F.sum("copies").alias("class_size"))
     rows = rows.join(classes, "class_id").select(
