@@ -19,6 +19,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Rows sent to Python at once; long texts would otherwise fill a worker's memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
 }
 
 
