@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"
+_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][-+]?[0-9]+)?$"
 _INTEGRAL = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\))$"
 
 
@@ -54,8 +55,8 @@ def is_present(v, path: str) -> Column:
 
 def is_numeric_text(v, path: str) -> Column:
     """A JSON number, or a JSON string holding a number (quoted numbers count)."""
-    as_double = F.try_variant_get(_col(v), path, "double")
-    return is_number(v, path) | (is_string(v, path) & as_double.isNotNull())
+    text = F.try_variant_get(_col(v), path, "string")
+    return is_number(v, path) | (is_string(v, path) & F.coalesce(text.rlike(_NUMBER), F.lit(False)))
 
 
 def get(v, path: str, type_: str) -> Column:

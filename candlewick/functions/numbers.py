@@ -11,9 +11,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Prices and averages are compared and multiplied exactly at 10 decimal places, with up to
-# 14 integer digits; sums of up to a few thousand prices still fit in 38 digits.
-PRICE = T.DecimalType(24, 10)
+# Prices are compared, summed and multiplied exactly at 18 decimal places, which holds the
+# shortest text of any price from 0.01 up, with up to 10 integer digits.
+PRICE = T.DecimalType(28, 18)
+PRICE_SUM = T.DecimalType(30, 18)
 MONEY = T.DecimalType(18, 2)
 
 
@@ -33,6 +34,5 @@ def money(c) -> Column:
 
 def realized(close, open_money, quantity) -> Column:
     """``round_half_up((close - open) * quantity, 2)`` on the unrounded close."""
-    return F.round(
-        (exact(close) - _col(open_money)) * _col(quantity).cast(T.DecimalType(10, 0)), 2
-    ).cast(MONEY)
+    gain = exact(close) - _col(open_money).cast(T.DecimalType(12, 2))
+    return F.round(gain * _col(quantity).cast(T.DecimalType(8, 0)), 2).cast(MONEY)

@@ -76,11 +76,11 @@ def crossover_signals(candles: DataFrame, short: int = 20, long: int = 50,
     close = numbers.exact("close")
     s_sum = F.sum(close).over(w.rowsBetween(1 - short, 0))
     l_sum = F.sum(close).over(w.rowsBetween(1 - long, 0))
-    dec = T.DecimalType(3, 0) if max(short, long) < 1000 else T.DecimalType(10, 0)
+    dec = T.DecimalType(7, 0)
     x = candles.select(
         *SERIES, "window_end", "close", n.alias("_n"),
-        F.when(n >= short, s_sum).otherwise(F.lit(0).cast(T.DecimalType(34, 10))).alias("_a"),
-        F.when(n >= long, l_sum).otherwise(F.lit(0).cast(T.DecimalType(34, 10))).alias("_b"),
+        F.when(n >= short, s_sum).otherwise(F.lit(0)).cast(numbers.PRICE_SUM).alias("_a"),
+        F.when(n >= long, l_sum).otherwise(F.lit(0)).cast(numbers.PRICE_SUM).alias("_b"),
     )
     lhs = F.col("_a") * F.lit(long).cast(dec)
     rhs = F.col("_b") * F.lit(short).cast(dec)

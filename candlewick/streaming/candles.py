@@ -56,6 +56,8 @@ def closed_candle_batch(batch: DataFrame, batch_id: int, out: str,
     clock0, seq0 = (None, None) if prev_clock is None else tuple(prev_clock.first())
     ticks = C.distinct_ticks(batch.select("seq", "symbol", "price", "volume", "ts"))
     if seq0 is not None:
+        # Copies of earlier ticks, or ticks overtaken by later ones: kept apart, never dropped.
+        sinks.write_batch(ticks.filter(F.col("seq") <= F.lit(seq0)), f"{out}/overtaken_ticks", batch_id)
         ticks = ticks.filter(F.col("seq") > F.lit(seq0))
     clocked = scan.running(ticks.withColumn("_ts_us", F.unix_micros("ts")), "seq",
                            {"_clock_us": ("max", "_ts_us")}, inclusive=False)

@@ -10,12 +10,13 @@ from candlewick.sources import sinks
 
 
 def read_stream(spark: SparkSession, root: str, table: str, max_files: int | None = None) -> DataFrame:
-    """Stream the landed table ``table`` (files ``<root>/<table>.parquet``, or a folder of
-    such files) with its declared schema; new files are picked up as they land."""
-    r = spark.readStream.schema(schemas.LANDED[table]).option("pathGlobFilter", f"{table}*.parquet")
+    """Stream the landed table ``<root>/<table>.parquet``, one file or a folder of files, with its
+    declared schema; files that land in the folder later are picked up too."""
+    r = spark.readStream.schema(schemas.LANDED[table])
     if max_files:
         r = r.option("maxFilesPerTrigger", str(max_files))
-    return r.parquet(root)
+    # As a pattern, the path may name a single file as well as a folder.
+    return r.parquet(f"{root.rstrip('/')}/{table}[.]parquet")
 
 
 def run(writer, trigger: str | None = None):

@@ -31,11 +31,11 @@ def _split(spark, src_root, table, order_col, dest, parts):
 
 
 def _land(files, root, upto):
-    """Make the first ``upto`` parts visible under ``root`` as landed files."""
-    root.mkdir(exist_ok=True)
+    """Land the first ``upto`` parts in their table's folder under ``root``."""
     base = time.time() - 1000
     for i, f in enumerate(files[:upto]):
-        target = root / f.name
+        target = root / f"{f.name.rsplit('-', 1)[0]}.parquet" / f.name
+        target.parent.mkdir(parents=True, exist_ok=True)
         if not target.exists():
             (part,) = [p for p in f.iterdir() if p.name.endswith(".parquet")]
             target.write_bytes(part.read_bytes())
@@ -114,16 +114,30 @@ def test_emptied_stack_is_not_resurrected(spark, tmp_path):
             [(2, t, "AAA", "1m", "SELL", 12.0, 0.0, 0.0, t)],
             [(3, t, "AAA", "1m", "SELL", 15.0, 0.0, 0.0, t)]]
     root, out = tmp_path / "landed", tmp_path / "job"
-    root.mkdir()
+    (root / "signal_records.parquet").mkdir(parents=True)
     base = time.time() - 1000
     for i, r in enumerate(rows):
         staged = tmp_path / f"stage{i}"
         spark.createDataFrame(r, schemas.SIGNAL_RECORDS).coalesce(1).write.parquet(str(staged))
         (part,) = [p for p in staged.iterdir() if p.name.endswith(".parquet")]
-        target = root / f"signal_records-{i:03d}.parquet"
+        target = root / "signal_records.parquet" / f"part-{i:03d}.parquet"
         target.write_bytes(part.read_bytes())
         os.utime(target, (base + 10 * i, base + 10 * i))
     got = stream_jobs.stream_lot_ledger(spark, str(root), str(out), max_files=1).collect()
     assert [(r.id, r.status, str(r.close_price)) for r in got] == [(1, "CLOSED", "12.00")]
     changes = spark.read.parquet(str(out / "changes")).filter("event_type = 'TRADE_CLOSED'")
     assert changes.count() == 1
+
+
+def test_overtaken_ticks_are_kept_apart(spark, tmp_path):
+    from datetime import datetime, timezone
+
+    from candlewick.streaming.candles import closed_candle_batch
+
+    t = datetime(2026, 3, 2, 15, 0, tzinfo=timezone.utc)
+    ticks = spark.createDataFrame([(s, "AAA", 1.0, 1.0, t) for s in range(1, 7)],
+                                  "seq long, symbol string, price double, volume double, ts timestamp")
+    closed_candle_batch(ticks.where("seq > 3"), 0, str(tmp_path))
+    closed_candle_batch(ticks.where("seq <= 3"), 1, str(tmp_path))
+    overtaken = spark.read.parquet(str(tmp_path / "overtaken_ticks"))
+    assert sorted(r.seq for r in overtaken.collect()) == [1, 2, 3]
