@@ -247,7 +247,7 @@ def render_alerts(events: DataFrame, prefix: str = "Trade alert", sender: str =
         F.concat(F.lit("PnL: "), _amount(F.col("pnl"))),
         F.concat(F.lit("Quantity: "), F.col("quantity").cast("string")),
     )
-    keep = [c for c in ("outbox_id",) if c in events.columns]
+    keep = [c for c in ("outbox_id", "symbol") if c in events.columns]
     return events.select(*keep, F.col("id").alias("trade_id"), F.lit(sender).alias("sender"),
                          F.lit(recipient).alias("recipient"), subject.alias("subject"),
                          body.alias("body"))

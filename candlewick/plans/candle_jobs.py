@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,16 +91,20 @@ def candle_service(spark: SparkSession, root: str, out: str | None = None) -> Da
     late ticks beside them with their size; returns the written candles."""
     out = out or session.run_dir(spark, "candle_service")
     built, late = C.candles_dropping_late(_ticks(spark, root))
-    (built.withColumn("key", F.col("symbol")).withColumn("date", timewin.utc_date("window_start"))
-     .write.mode("overwrite").partitionBy("window_size", "date").parquet(f"{out}/candles"))
+    keyed = built.withColumn("key", F.col("symbol")).withColumn("date", timewin.utc_date("window_start"))
+    keyed.write.mode("overwrite").partitionBy("window_size", "date").parquet(f"{out}/candles")
     (late.select("seq", "symbol", "price", "volume", "ts", "window_size", "window_end", "clock")
      .write.mode("overwrite").partitionBy("window_size").parquet(f"{out}/late_ticks"))
-    written = spark.read.parquet(f"{out}/candles")
-    return written.select(*C.CANDLE_COLUMNS)
+    return sinks.read_written(keyed, f"{out}/candles").select(*C.CANDLE_COLUMNS)
 
 
 # Incremental 1m candles -------------------------------------------------------------------
 
+# Declared, because batch names may look like dates and a batch may hold no rows.
+OWNED_SEQS = "seq long, batch string"
+PARTIALS = ("symbol string, _size_us long, _start_us long, open double, open_seq long, close double, "
+            "close_seq long, high double, low double, volume double, batch string")
+
 def merge_candle_batch(ticks: DataFrame, table: str, batch_id, size: str = "1m") -> None:
     """Merge one batch of ticks into the persisted candle table at ``table``.
 
@@ -110,7 +116,7 @@ def merge_candle_batch(ticks: DataFrame, table: str, batch_id, size: str = "1m")
     owned_path, parts_path = f"{table}/owned_seqs", f"{table}/partials"
     t = C.distinct_ticks(ticks)
     if sinks.table_exists(spark, owned_path):
-        others = (spark.read.parquet(owned_path)
+        others = (spark.read.schema(OWNED_SEQS).parquet(owned_path)
                   .filter(F.col("batch") != F.lit(str(batch_id))).select("seq"))
         t = t.join(others, on="seq", how="left_anti")
     sinks.write_batch(t.select("seq"), owned_path, batch_id)
@@ -126,7 +132,7 @@ def merge_candle_batch(ticks: DataFrame, table: str, batch_id, size: str = "1m")
 
 def read_merged_candles(spark: SparkSession, table: str) -> DataFrame:
     """The candle table: batch partials merged per ``(symbol, window_start)``."""
-    p = spark.read.parquet(f"{table}/partials")
+    p = spark.read.schema(PARTIALS).parquet(f"{table}/partials")
     g = p.groupBy("symbol", "_size_us", "_start_us").agg(
         F.min_by("open", "open_seq").alias("open"), F.max("high").alias("high"),
         F.min("low").alias("low"), F.max_by("close", "close_seq").alias("close"),
@@ -141,13 +147,20 @@ def read_merged_candles(spark: SparkSession, table: str) -> DataFrame:
 
 def incremental_candle_merge(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Keep a persisted 1m candle table current by merging the tick table day by day of
-    record time, late ticks included; returns the merged table."""
+    record time, late ticks included; returns the merged table.
+
+    Ticks without a record time are a batch of their own."""
     table = table or session.run_dir(spark, "incremental_candles")
-    ticks = tables.tick_records(spark, root).withColumn("_day", timewin.utc_date("record_ts"))
-    days = [r[0] for r in ticks.select("_day").distinct().orderBy("_day").collect()]
-    for day in days:
-        merge_candle_batch(ticks.filter(F.col("_day") == F.lit(day)).drop("_day"), table,
-                           day.isoformat())
+    ticks = tables.tick_records(spark, root)
+    days = [r[0] for r in ticks.select(timewin.utc_date("record_ts").alias("day")).distinct().orderBy("day").collect()]
+    for day in days or [None]:
+        if day is None:
+            merge_candle_batch(ticks.filter(F.col("record_ts").isNull()), table, "undated")
+            continue
+        # A range of the stored column, so that the scan skips the files of other days.
+        start, end = (F.lit(d.isoformat()).cast("timestamp") for d in (day, day + timedelta(days=1)))
+        merge_candle_batch(ticks.filter((F.col("record_ts") >= start) & (F.col("record_ts") < end)),
+                           table, day.isoformat())
     return read_merged_candles(spark, table)
 
 

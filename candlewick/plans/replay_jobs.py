@@ -18,7 +18,7 @@ from candlewick.operators import changes as E
 from candlewick.operators import feed
 from candlewick.operators import indicators as I
 from candlewick.operators import lots as L
-from candlewick.sources import tables
+from candlewick.sources import sinks, tables
 
 SIZES = ("1m", "5m", "1h")
 
@@ -28,7 +28,7 @@ def _stage(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFr
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return sinks.read_written(df, path)
 
 
 def trades_from_ticks(ticks: DataFrame, out: str | None = None, sizes: Sequence[str] = SIZES,
@@ -102,7 +102,9 @@ def feed_to_alerts_replay(spark: SparkSession, root: str, out: str | None = None
                           prefix: str = "Trade alert", sender: str = "alerts@localhost",
                           recipient: str = "trader@localhost") -> DataFrame:
     """The whole chain in one batch: frames to watchlist ticks, candles, signals, lots,
-    changes, trade events and alert text; every stage is written under ``out``."""
+    changes, trade events and alert text; every stage is written under ``out``.
+
+    Change ids count per symbol, so ``symbol`` and ``outbox_id`` together name an alert."""
     out = out or session.run_dir(spark, "feed_to_alerts")
     frames = tables.feed_frames(spark, root)
     ticks, rejects = feed.parse_and_reject(frames, on_error="truncate")

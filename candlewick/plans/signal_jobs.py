@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from candlewick import session
 from candlewick.operators import candles as C
 from candlewick.operators import indicators as I
-from candlewick.sources import events, tables
+from candlewick.sources import events, sinks, tables
 
 
 def _bars(spark: SparkSession, root: str) -> DataFrame:
@@ -36,7 +36,7 @@ def crossover_signal_service(spark: SparkSession, root: str, out: str | None = N
     signals = I.crossover_signals(_bars(spark, root), 20, 50, warmup="compat")
     keyed = signals.withColumn("key", events.event_key("signals"))
     events.write_events(keyed, "signals", out, partition_by=["window_size"])
-    return spark.read.parquet(out).select(*I.SIGNAL_COLUMNS)
+    return sinks.read_written(keyed, out).select(*I.SIGNAL_COLUMNS)
 
 
 def signals_from_ticks(spark: SparkSession, root: str) -> DataFrame:

@@ -26,6 +26,13 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def read_written(df: DataFrame, path: str) -> DataFrame:
+    """The table at ``path`` with the columns of ``df``, which was written there.
+
+    A partitioned write of no rows leaves no file to take a schema from, so it is declared."""
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def append_new(df: DataFrame, path: str, keys: Sequence[str],
                partition_by: Sequence[str] = ()) -> None:
     """Append rows of ``df`` whose ``keys`` are not yet in the Parquet table at ``path``."""
