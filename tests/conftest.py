@@ -30,7 +30,7 @@ def spark(tmp_path_factory):
     s.sparkContext.setLogLevel("ERROR")
     session.configure(s)
     if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
+        s.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield s
 
 
