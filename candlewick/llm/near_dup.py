@@ -191,7 +191,8 @@ def _verified(docs: DataFrame, nodes: DataFrame, candidates: DataFrame, threshol
     blocks = groups.groupBy("least").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     members = saved(groups.join(blocks, "least").join(nodes.select("node", "copies"), "node")
                     .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks"))), "near-members")
-    parts = max(1, members.count() // BLOCK)
+    # A member meets every block of its group, so parts are dealt by the rows that this makes.
+    parts = max(1, (members.agg(F.sum("blocks")).first()[0] or 0) // BLOCK)
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1):

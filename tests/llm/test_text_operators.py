@@ -8,6 +8,7 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from candlewick.llm import (chat, disclosure, exact_dedup, mixing, near_dup, ngram_lm, packing, quality,
@@ -69,6 +70,22 @@ def test_near_copies(spark, monkeypatch, block):
     assert near_dup.near_duplicates(table.limit(0)).count() == 0
 
 
+def test_a_large_group_of_near_copies_is_verified_in_small_parts(spark, monkeypatch):
+    largest, apply = [], GroupedData.applyInArrow
+
+    def measured(self, func, schema):
+        largest.append(self._df.groupBy("part").count().agg(F.max("count")).first()[0])
+        return apply(self, func, schema)
+
+    monkeypatch.setattr(near_dup, "BLOCK", 4)
+    monkeypatch.setattr(GroupedData, "applyInArrow", measured)
+    base = words(3, 80)
+    table = spark.createDataFrame([(k, f"{base} {k}") for k in range(200)], "doc_id long, text string")
+    got = near_dup.near_duplicates(table).collect()
+    assert {(r.class_id, r.class_size, r.n_links) for r in got} == {(0, 200, 199)}
+    assert len(largest) == 1 and largest[0] < 100
+
+
 def test_mixture(spark):
     table = spark.createDataFrame([(i, words(i, 1 + i % 40), "abc"[i % 3] if i % 50 else None) for i in range(1500)],
                                   "doc_id long, text string, source string")
