@@ -1,8 +1,8 @@
 """Sanitising personal data and the terms that give it away.
 
 E-mail addresses, IP addresses, card and phone numbers are found by pattern.  Redacting them is
-not enough when a rare word beside a number always stands beside that number: whoever reads the
-word knows the number.  How strongly a term reveals an entity is its pointwise mutual
+not enough when a rare word is only found in documents with one number: whoever reads the word
+knows the number.  How strongly a term reveals an entity is its pointwise mutual
 information with the entity over the corpus, as a share of the entity's own information content;
 terms above one threshold are generalised, above a higher one removed.  All steps are built-in
 Spark expressions.
@@ -28,25 +28,21 @@ KINDS = {
 _NEEDS = {"email": "@", "ip": ".", "card": None, "phone": "+"}
 TERMS = ("general", "remove")
 _TERM = r"\p{L}{4,}"
-CONTEXT = 64  # characters looked at on either side of an entity
 SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
 
 
 def _matches(text: Column, pattern: Column) -> Column:
-    """All matches: ``start``, ``value`` and up to CONTEXT characters before and after."""
+    """All matches: ``start`` and ``value``."""
     values, gaps = F.regexp_extract_all(text, pattern, F.lit(0)), F.split(text, pattern, -1)
-    state = "struct<at:int,found:array<struct<start:int,value:string,before:string,after:string>>>"
+    state = "struct<at:int,found:array<struct<start:int,value:string>>>"
 
     def step(s: Column, m: Column) -> Column:
         start = s["at"] + F.length(m["gap"])
-        match = F.struct(start.alias("start"), m["value"].alias("value"),
-                         F.right(m["gap"], F.lit(CONTEXT)).alias("before"),
-                         F.left(m["next"], F.lit(CONTEXT)).alias("after"))
+        match = F.struct(start.alias("start"), m["value"].alias("value"))
         return F.struct((start + F.length(m["value"])).alias("at"),
                         F.array_append(s["found"], match).alias("found")).cast(state)
 
-    parts = F.arrays_zip(values, F.slice(gaps, 1, F.size(values)), F.slice(gaps, 2, F.size(values)))
-    parts = parts.cast("array<struct<value:string,gap:string,next:string>>")
+    parts = F.arrays_zip(values, F.slice(gaps, 1, F.size(values))).cast("array<struct<value:string,gap:string>>")
     begin = F.struct(F.lit(0).alias("at"), F.array().alias("found")).cast(state)
     return F.aggregate(parts, begin, step, lambda s: s["found"])
 
@@ -72,8 +68,8 @@ def _valid(kind: str, value: Column) -> Column:
 
 
 def entities(text: Column) -> Column:
-    """Personal data in a text, kind by kind: ``kind``, ``rank`` of the kind, ``start``,
-    ``value``, ``before`` and ``after``."""
+    """Personal data in a text, kind by kind: ``kind``, ``rank`` of the kind, ``start`` and
+    ``value``."""
     return F.concat(*[_of_kind(text, kind, rank) for rank, kind in enumerate(KINDS)])
 
 
@@ -81,46 +77,44 @@ def _of_kind(text: Column, kind: str, rank: int) -> Column:
     hits = F.filter(_matches(text, F.lit(KINDS[kind])), lambda m: _valid(kind, m["value"]))
     named = F.transform(hits, lambda m: F.struct(
         F.lit(kind).alias("kind"), F.lit(rank).alias("rank"), m["start"].alias("start"),
-        m["value"].alias("value"), m["before"].alias("before"), m["after"].alias("after")))
+        m["value"].alias("value")))
     likely = text.rlike("[0-9]") if _NEEDS[kind] is None else F.contains(text, F.lit(_NEEDS[kind]))
     return F.when(likely, named).otherwise(F.array()).cast(
-        "array<struct<kind:string,rank:int,start:int,value:string,before:string,after:string>>")
+        "array<struct<kind:string,rank:int,start:int,value:string>>")
 
 
-def _terms_around(entity: str) -> Column:
-    """Different words beside an entity, without those that the context cuts in two."""
-    def whole(side: str, cut: str) -> Column:
-        text = F.col(f"{entity}.{side}")
-        return F.when(F.length(text) < CONTEXT, text).otherwise(F.regexp_replace(text, cut, ""))
-
-    around = F.concat_ws(" ", whole("before", r"^\p{L}+"), whole("after", r"\p{L}+$"))
-    return F.array_distinct(F.regexp_extract_all(F.lower(around), F.lit(_TERM), F.lit(0)))
+def _terms(text: Column) -> Column:
+    """Different words of a text, without those that e-mail addresses are made of."""
+    plain = F.when(F.contains(text, F.lit("@")), F.regexp_replace(text, KINDS["email"], " ")).otherwise(text)
+    return F.array_distinct(F.regexp_extract_all(F.lower(plain), F.lit(_TERM), F.lit(0)))
 
 
 def revealing_terms(docs: DataFrame, found: DataFrame, text_col: str = "text",
                     general: float = 0.9, remove: float = 0.97, support: int = 2) -> DataFrame:
     """Terms that reveal an entity: ``kind``, ``value``, ``term``, ``disclosure``, ``action``.
 
-    ``found`` has one row per entity in the corpus, in a struct column ``entity``.  A term needs
-    ``support`` different contexts beside the entity, so copies of one passage are one piece of
-    evidence.  ``disclosure`` is 1 when the term occurs beside the entity only.
+    ``found`` has one row per document and different entity in it: ``kind``, ``value`` and
+    ``text_hash``, that of the whole text.  Terms count anywhere in a document.  A term needs
+    ``support`` different texts with the entity, so copies of one text are one piece of evidence.
+    ``disclosure`` is 1 when the term occurs in documents with the entity only.
     """
-    words = (docs.select(F.explode(F.regexp_extract_all(
-        F.lower(text_of(text_col)), F.lit(_TERM), F.lit(0))).alias("term"))
-        .groupBy("term").agg(F.count("*").alias("occurs")))
-    words = saved(words, "disclosure-words")
-    contexts = found.groupBy("entity.kind", "entity.value", "entity.before", "entity.after").agg(
-        F.count("*").alias("times"), F.first(_terms_around("entity")).alias("terms"))
-    contexts = saved(contexts, "disclosure-contexts")
-    known = contexts.groupBy("kind", "value").agg(F.sum("times").alias("known"))
-    together = (contexts.select("kind", "value", "times", F.explode("terms").alias("term"))
-                .groupBy("kind", "value", "term").agg(F.sum("times").alias("together"),
-                                                      F.count("*").alias("contexts"))
-                .where(F.col("contexts") >= support))
-    total = float(words.agg(F.sum("occurs")).first()[0] or 0)
+    text = text_of(text_col)
+    words = saved(docs.select(F.explode(_terms(text)).alias("term")).groupBy("term").agg(
+        F.count("*").alias("occurs")).where(F.col("occurs") >= support), "disclosure-words")
+    holders = found.groupBy("kind", "value", "text_hash").agg(F.count("*").alias("times"))
+    known = (holders.groupBy("kind", "value").agg(F.sum("times").alias("known"), F.count("*").alias("texts"))
+             .where(F.col("texts") >= support).drop("texts"))
+    holders = saved(holders.join(known, ["kind", "value"]), "disclosure-holders")
+    terms = (docs.select(F.xxhash64(text).alias("text_hash"), text.alias("text"))
+             .join(holders.select("text_hash").distinct(), "text_hash", "left_semi")
+             .select("text_hash", F.explode(_terms(F.col("text"))).alias("term")).distinct())
+    together = (terms.join(holders, "text_hash").groupBy("kind", "value", "known", "term")
+                .agg(F.sum("times").alias("together"), F.count("*").alias("texts"))
+                .where(F.col("texts") >= support))
+    total = float(docs.count())
     share = F.least(F.col("together") / F.col("occurs"), F.lit(1.0))
     content = F.log2(F.greatest(F.lit(total) / F.col("known"), F.lit(2.0)))
-    return (together.join(known, ["kind", "value"]).join(words, "term")
+    return (together.join(words, "term")
             .withColumn("disclosure", 1 + F.log2(share) / content)
             .where(F.col("disclosure") >= general)
             .select("kind", "value", "term", "disclosure",
@@ -139,8 +133,10 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     docs = without(docs, "spans")
     text = text_of(text_col)
+    different = F.array_distinct(F.transform(entities(text), lambda e: F.struct(
+        e["kind"].alias("kind"), e["value"].alias("value"))))
     found = saved(docs.where(text.rlike("[0-9@]")).select(
-        F.col(id_col).alias("_id"), F.explode(entities(text)).alias("entity")), "disclosure-entities")
+        F.col(id_col).alias("_id"), F.xxhash64(text).alias("text_hash"), F.inline(different)), "disclosure-entities")
     revealing = revealing_terms(docs, found, text_col, general, remove)
 
     def either(action: str) -> Column:
@@ -148,7 +144,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         return F.when(F.size(terms) > 0, F.concat(
             F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(terms, "|"), F.lit(r")(?!\p{L})")))
 
-    named = found.select("_id", "entity.kind", "entity.value").distinct()
+    named = found.select("_id", "kind", "value").distinct()
     by_doc = saved(named.join(revealing, ["kind", "value"]).groupBy("_id").agg(
         *[either(a).alias(f"_{a}") for a in TERMS]), "disclosure-documents")
 

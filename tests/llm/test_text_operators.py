@@ -147,6 +147,18 @@ def test_personal_data_and_what_reveals_it(spark):
     assert clean == "call  [phone] now"
 
 
+def test_terms_anywhere_in_a_document_reveal_its_personal_data(spark):
+    card, one, two = "4785380592391139", "+1 (988) 555-2485", "+1 (988) 555-7731"  # invented
+    texts = [f"quasimodo came. {words(1, 40)}. Call {one}", f"{words(2, 40)} {one} {words(3, 40)} quasimodo",
+             f"esmeralda, flat 12, card {card}", f"card {card}, flat 7, esmeralda",
+             f"frollo: {one[:-4]}1111, {two}", f"of frollo {one[:-4]}2222, {two}",
+             *["gringoire wrote to x@y.z"] * 3, *[f"common words came card call flat {k} here" for k in range(30)]]
+    got = disclosure.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    terms = {r.doc_id: {texts[r.doc_id][s.start:s.end] for s in r.spans if s.kind == "remove"} for r in got.collect()}
+    assert [terms[k] for k in range(6)] == [{n} for n in ("quasimodo", "esmeralda", "frollo") for _ in range(2)]
+    assert not any(terms[k] for k in range(6, len(texts)))  # copies of one text are no evidence
+
+
 def test_quality_rules_hold_out(spark):
     rows = [(i, words(i, 50).upper() if i % 4 == 0 else words(i, 50), int(i % 4 > 0)) for i in range(400)]
     table = spark.createDataFrame([*rows, (900, None, None), (901, "", None)], "doc_id long, text string, quality int")
