@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick import session
-from candlewick.llm import disclosure, exact_dedup, mixing, near_dup, ngram_lm, packing, quality
+from candlewick.llm import (disclosure, divergence, exact_dedup, mixing, near_dup, ngram_lm, packing, quality,
+                            secrets, vector_codes)
 from candlewick.llm.store import text_of
 from candlewick.sources.tables import table_path
 
@@ -55,17 +57,28 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
 def personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Counts and places of personal data, and of terms that reveal it, in every document."""
     found = disclosure.find_personal_data(table(spark, root, "documents").select("doc_id", "text"))
+    return _listed_spans(found, disclosure.KINDS)
+
+
+def leaked_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and places of credentials in every document, told apart from copied examples."""
+    return _listed_spans(secrets.find_secrets(table(spark, root, "documents")), secrets.KINDS)
+
+
+def _listed_spans(found: DataFrame, kinds: Iterable[str]) -> DataFrame:
+    """How many spans of each of ``kinds`` a document has, a digest of these, and all spans as text."""
+    kinds = list(kinds)
 
     def listed(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(
             ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
-    base = F.filter("spans", lambda s: s["rank"] < len(disclosure.KINDS))
+    base = F.filter("spans", lambda s: s["rank"] < len(kinds))
 
     def count(kind: str):
         return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    return found.select("doc_id", *map(count, disclosure.KINDS), F.sha2(listed(base), 256).alias("base_sha256"),
+    return found.select("doc_id", *map(count, kinds), F.sha2(listed(base), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))
 
 
@@ -94,3 +107,15 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     scores = ngram_lm.score_texts(docs, ~_held_out(7, 2))
     return scores.select("doc_id", _held_out(7, 2).alias("held_out"), "n_tokens", "n_known",
                          "train_tokens", "base_score", "score")
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms that mark each of them."""
+    return divergence.source_divergence(table(spark, root, "documents"))
+
+
+def vector_codes_by_label(spark: SparkSession, root: str) -> DataFrame:
+    """Every usable embedding as a code of eight parts, with its error and that of its label."""
+    codes = vector_codes.compress(table(spark, root, "embeddings"))
+    return vector_codes.with_group_error(codes, "label", "label_error").select(
+        "vec_id", "code", "error", "label_error", "codebooks_sha256")
