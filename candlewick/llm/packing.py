@@ -70,7 +70,8 @@ class WordTokenizer:
         known, stems, tails, new = self.known, [], [], {}
         for word in words:
             stem = word.rstrip(_TAIL)
-            if not stem or not stem[-1].isalnum() or "<|" in word:
+            # Lower case may end in a mark of its own, which joins the punctuation after it.
+            if not stem or not stem.lower()[-1].isalnum() or "<|" in word:
                 stem = word
             tail = word[len(stem):]
             # Lower case only where the tokenizer would do it too, to share stems.
@@ -239,8 +240,8 @@ def pack(pieces: DataFrame, window: int = 4096, length_col: str = "length") -> D
 
 
 def sequences(placed: DataFrame, window: int = 4096, pad_id: int = 0) -> DataFrame:
-    """The packed sequences: ``sequence_id``, ``ids`` padded with ``pad_id`` to ``window``
-    (little-endian unsigned 32-bit) and ``length``, the ids before the padding.
+    """The packed sequences: ``sequence_id``, ``ids`` (little-endian unsigned 32-bit) and ``length``, the
+    ids before the padding.  ``pad_id`` fills them up to ``window``, but for those whose length is a power of two.
 
     A sequence holds at most ``window`` pieces, so its group is bounded."""
     pad = int(pad_id).to_bytes(4, "little").hex()
@@ -248,5 +249,5 @@ def sequences(placed: DataFrame, window: int = 4096, pad_id: int = 0) -> DataFra
                         lambda p: p["ids"])
     return (placed.groupBy("sequence_id")
             .agg(F.array_join(parts, "").alias("_hex"), F.sum("length").cast("int").alias("length"))
-            .select("sequence_id", "length", F.unhex(F.concat(
-                "_hex", F.repeat(F.lit(pad), F.lit(window) - F.col("length")))).alias("ids")))
+            .select("sequence_id", "length", F.unhex(F.concat("_hex", F.repeat(F.lit(pad), F.when(
+                F.bit_count("length") > 1, F.lit(window) - F.col("length")).otherwise(0)))).alias("ids")))

@@ -9,10 +9,12 @@ record type and digests.  A payload captured several times is stored once.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import io
 import uuid
-import zlib
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +28,8 @@ ARC_FIELDS = {
 CAPTURE = "record_id string, uri string, ip string, date string, mime string, payload_bytes long, payload_digest string"
 RECORD = ("record_type string, record_id string, refers_to_id string, uri string, date string, "
           "http_header string, payload_bytes long, payload_digest string, intact boolean")
-RECORDS_A_FILE = 20_000
+# Records are written in chunks of about this many bytes, and so many chunks make a file.
+CHUNK_BYTES, CHUNKS_A_FILE = 8 << 20, 32
 
 
 def digest(payload: bytes) -> str:
@@ -37,8 +40,8 @@ def digest(payload: bytes) -> str:
 def read_arc(content: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
     """Offset, header fields and block of every record after the version block.
 
-    A record whose declared length runs past the end is cut there; blank lines between records
-    are skipped."""
+    A record whose declared length runs past the end is cut there.  Lines between records that
+    are blank, or lack fields of a header, are skipped."""
     def line(at: int) -> tuple[bytes, int]:
         end = content.find(b"\n", at)
         end = len(content) if end < 0 else end
@@ -51,10 +54,10 @@ def read_arc(content: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
     while at < len(content):
         start = at
         head, at = line(at)
-        if not head:
-            continue
         # A URL may hold spaces; the fields after it do not.
         url, *values, length = head.rsplit(b" ", len(fields) + 1)
+        if len(values) < len(fields) or not length.isdigit():
+            continue
         record = dict(zip(fields, [v.decode("utf-8", "replace") for v in values]))
         yield start, {"url": url.decode("utf-8", "replace"), **record}, content[at:at + int(length)]
         at += int(length)
@@ -71,7 +74,8 @@ def _split_http(block: bytes) -> tuple[bytes, bytes]:
 def captures(archives: DataFrame, content: bool = True) -> DataFrame:
     """The records of ARC archives (``path``, ``content``), with ``http_header`` and ``payload``
     unless ``content`` is false.  Identifiers depend on the archive's path and the record's
-    place in it alone.  Archives without records, or null, give none."""
+    place in it alone, so an archive given twice gives records with the same identifiers.  Archives without
+    records, or null, give none."""
     schema = CAPTURE + (", http_header binary, payload binary" if content else "")
     names = [c.strip().split(" ")[0] for c in schema.split(",")]
 
@@ -122,52 +126,75 @@ def convert(archives: DataFrame, path: str, least: int = 0) -> None:
     rows = rows.withColumn("refers_to_id", F.when(F.col("stored_id") != F.col("record_id"), F.col("stored_id")))
 
     def rendered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([_record(r) for r in batch.to_pylist()], pa.binary())], ["record"])
+        held, size = [], 0
+        for row in (r for batch in batches for i in range(len(batch)) for r in batch.slice(i, 1).to_pylist()):
+            held.append(_record(row))
+            size += len(held[-1])
+            if size > CHUNK_BYTES:
+                yield pa.RecordBatch.from_arrays([pa.array([b"\r\n".join(held)], pa.binary())], ["record"])
+                held, size = [], 0
+        if held:
+            yield pa.RecordBatch.from_arrays([pa.array([b"\r\n".join(held)], pa.binary())], ["record"])
 
     # The text writer puts bytes out as they are, each row followed by the separator.
     (rows.mapInArrow(rendered, "record binary").select(F.col("record").cast("string"))
      .write.option("lineSep", "\r\n").option("compression", "gzip")
-     .option("maxRecordsPerFile", RECORDS_A_FILE).text(path))
+     .option("maxRecordsPerFile", CHUNKS_A_FILE).text(path))
 
 
 def read_warc(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Header fields (names in lower case) and block of every record."""
-    at = 0
-    while at < len(content):
-        end = content.index(b"\r\n\r\n", at)
-        lines = content[at:end].decode("utf-8").split("\r\n")[1:]
-        head = {k.lower(): v for k, _, v in (line.partition(": ") for line in lines)}
-        at = end + 4 + int(head["content-length"])
-        yield head, content[end + 4:at]
-        at += 4
+    """Header fields (names in lower case) and block of every record, one in memory at a time.
+
+    The file is plain or gzipped, as a whole or record by record.  What follows a record cut short is
+    left out."""
+    stream = io.BytesIO(content)
+    if content[:2] == b"\x1f\x8b":
+        stream = io.BufferedReader(gzip.GzipFile(fileobj=stream), 1 << 16)
+    while line := stream.readline():
+        if not line.startswith(b"WARC/"):
+            continue
+        head, name = {}, ""
+        while (line := stream.readline()).strip():
+            text = line.decode("utf-8", "replace").rstrip("\r\n")
+            if text[0] in " \t" and name:  # a folded line goes on with the field before
+                head[name] += " " + text.strip()
+            else:
+                name, _, value = text.partition(":")
+                name = name.strip().lower()
+                head[name] = value.strip()
+        length = int(head.get("content-length", 0))
+        block = stream.read(length)
+        if not line or len(block) < length:
+            return
+        yield head, block
 
 
 def records(spark: SparkSession, path: str) -> DataFrame:
-    """What the WARC files under ``path`` hold, one row per record.
+    """What the WARC files under ``path`` hold, one row per record of any type.
 
-    ``payload_bytes`` is null for revisits, which store none; ``intact`` tells whether the
-    stored payload still has the digest in the header.  A folder without files gives no rows."""
+    Files end in ``.gz`` or ``.warc``.  ``payload_bytes`` is null for revisits, which store none;
+    ``payload_digest`` is the header's SHA-1, else computed; ``intact`` tells whether the payload has
+    the digest that the header gives, and is null without one.  ``uri`` and ``refers_to_id`` are null where
+    the record has none.  A folder without files gives no rows."""
     names = [c.strip().split(" ")[0] for c in RECORD.split(",")]
+    types = [pa.string()] * 6 + [pa.int64(), pa.string(), pa.bool_()]
+
+    def described(head: dict[str, str], block: bytes) -> tuple:
+        http, payload = _split_http(block)
+        given = head.get("warc-payload-digest", "")
+        given = given[5:] if given.lower().startswith("sha1:") else None
+        revisit = head.get("warc-type") == "revisit"
+        own = given if revisit else digest(payload)
+        return (head.get("warc-type"), head.get("warc-record-id", "").strip("<>") or None,
+                head.get("warc-refers-to", "").strip("<>") or None, head.get("warc-target-uri"), head.get("warc-date"),
+                http.decode("utf-8", "replace"), None if revisit else len(payload), given or own,
+                None if given is None else own == given)
 
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for data in batch.column(0).to_pylist():
-                rows = []
-                for head, block in read_warc(zlib.decompress(data, wbits=47)):
-                    http, payload = _split_http(block)
-                    given = head["warc-payload-digest"].removeprefix("sha1:")
-                    revisit = head["warc-type"] == "revisit"
-                    rows.append((
-                        head["warc-type"], head["warc-record-id"].strip("<>"),
-                        head["warc-refers-to"].strip("<>") if revisit else None, head["warc-target-uri"],
-                        head["warc-date"], http.decode("utf-8", "replace"),
-                        None if revisit else len(payload), given, revisit or digest(payload) == given))
-                if rows:
-                    types = [pa.string()] * 6 + [pa.int64(), pa.string(), pa.bool_()]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+        for content in (batch.column(0)[i].as_py() for batch in batches for i in range(len(batch))):
+            found = read_warc(content)
+            while rows := [described(*r) for r in islice(found, 4096)]:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{gz,warc}").load(path)
     return files.select("content").mapInArrow(parsed, RECORD)
