@@ -55,9 +55,10 @@ def read_arc(content: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
         start = at
         head, at = line(at)
         # A URL may hold spaces; the fields after it do not.
-        url, *values, length = head.rsplit(b" ", len(fields) + 1)
-        if len(values) < len(fields) or not length.isdigit():
+        parts = head.rsplit(b" ", len(fields) + 1)
+        if len(parts) < len(fields) + 2 or not parts[-1].isdigit():
             continue
+        url, *values, length = parts
         record = dict(zip(fields, [v.decode("utf-8", "replace") for v in values]))
         yield start, {"url": url.decode("utf-8", "replace"), **record}, content[at:at + int(length)]
         at += int(length)
