@@ -11,11 +11,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Prices are compared, summed and multiplied exactly at 18 decimal places, which holds the
-# shortest text of any price from 0.01 up, with up to 10 integer digits.
-PRICE = T.DecimalType(28, 18)
-PRICE_SUM = T.DecimalType(30, 18)
+# Prices are compared and summed exactly at 20 decimal places, up to 10^14; sums of up to 100
+# of them may be multiplied by one digit.
+PRICE = T.DecimalType(34, 20)
+PRICE_SUM = T.DecimalType(36, 20)
 MONEY = T.DecimalType(18, 2)
+# Amounts are multiplied by quantities exactly: small ones with many decimals, others with fewer, which
+# is all that a double holds at their size.
+_SMALL, _LARGE, _EDGE = T.DecimalType(28, 22), T.DecimalType(29, 12), 1e6
 
 
 def _col(c) -> Column:
@@ -29,10 +32,22 @@ def exact(c) -> Column:
 
 def money(c) -> Column:
     """Round half-up to cents, as ``DECIMAL(18,2)``; null stays null."""
-    return F.round(exact(c), 2).cast(MONEY)
+    return F.round(_col(c).cast(T.DecimalType(38, 20)), 2).cast(MONEY)
+
+
+def times(price, quantity) -> Column:
+    """``round_half_up(price * quantity, 2)`` on the price's shortest decimal form."""
+    return realized(price, F.lit(0), quantity)
 
 
 def realized(close, open_money, quantity) -> Column:
     """``round_half_up((close - open) * quantity, 2)`` on the unrounded close."""
-    gain = exact(close) - _col(open_money).cast(T.DecimalType(12, 2))
-    return F.round(gain * _col(quantity).cast(T.DecimalType(8, 0)), 2).cast(MONEY)
+    close, opened, count = _col(close), _col(open_money), _col(quantity).cast(T.DecimalType(8, 0))
+
+    def gain(kind: T.DecimalType) -> Column:
+        # Where it is too large for the small kind, the other branch counts.
+        a, b = (c.try_cast(kind) if kind is _SMALL else c.cast(kind) for c in (close, opened))
+        return F.round((a - b).cast(kind) * count, 2).cast(MONEY)
+
+    small = (F.abs(close) < _EDGE) & (F.abs(opened) < _EDGE)
+    return F.when(small, gain(_SMALL)).otherwise(gain(_LARGE))

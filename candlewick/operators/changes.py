@@ -67,7 +67,7 @@ def decode_changes(changes: DataFrame, payload_col: str = "payload") -> DataFram
     ok = jsonv.is_object("_v")
     for k in REQUIRED_KEYS:
         ok = ok & jsonv.is_present("_v", f"$.{k}")
-    dec = "decimal(38,18)"
+    dec = "decimal(38,20)"
     return x.select(
         "*",
         ok.alias("decodes"),
@@ -260,7 +260,7 @@ def closed_lot_pnl(changes: DataFrame, id_col: str = "id") -> DataFrame:
     x = changes.filter(F.col("event_type") == "TRADE_CLOSED").withColumn("_v", jsonv.parse("payload"))
     ok = (jsonv.is_object("_v") & jsonv.is_number("_v", "$.id") & jsonv.is_number("_v", "$.quantity")
           & jsonv.is_number("_v", "$.openPrice") & jsonv.is_number("_v", "$.closePrice"))
-    dec = "decimal(38,18)"
+    dec = "decimal(38,20)"
     open_money = numbers.money(jsonv.get("_v", "$.openPrice", dec))
     close_raw = jsonv.get("_v", "$.closePrice", dec)
     qty = jsonv.get("_v", "$.quantity", "bigint")

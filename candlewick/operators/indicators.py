@@ -12,6 +12,9 @@ Crossovers are decided on exact decimal sums: ``S_n > L_n`` is tested as
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from math import gcd
+
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -59,15 +62,15 @@ def sma(candles: DataFrame, periods=(20, 50)) -> DataFrame:
 
 
 def crossover_signals(candles: DataFrame, short: int = 20, long: int = 50,
-                      warmup: str = "compat") -> DataFrame:
+                      warmup: str = "compat", carried: Sequence[str] = ()) -> DataFrame:
     """BUY when the short average goes from strictly below to strictly above the long one,
     SELL for the reverse, looking back one bar.
 
     ``warmup="compat"`` evaluates from bar ``long`` on and treats a previous average that is
     not yet defined as 0, so bar ``long`` can emit a SELL from the warm-up zero, as a detector
     that stores undefined averages as 0 does.  ``"strict"`` needs real previous averages
-    (from bar ``long + 1``).  Each signal carries both averages, the bar's close as price and
-    the bar's end as time.
+    (from bar ``long + 1``).  Each signal carries both averages, the bar's close as price,
+    the bar's end as time and its ``carried`` columns.
     """
     if warmup not in ("compat", "strict"):
         raise ValueError("warmup must be 'compat' or 'strict'")
@@ -76,14 +79,12 @@ def crossover_signals(candles: DataFrame, short: int = 20, long: int = 50,
     close = numbers.exact("close")
     s_sum = F.sum(close).over(w.rowsBetween(1 - short, 0))
     l_sum = F.sum(close).over(w.rowsBetween(1 - long, 0))
-    dec = T.DecimalType(7, 0)
     x = candles.select(
-        *SERIES, "window_end", "close", n.alias("_n"),
+        *SERIES, "window_end", "close", *carried, n.alias("_n"),
         F.when(n >= short, s_sum).otherwise(F.lit(0)).cast(numbers.PRICE_SUM).alias("_a"),
         F.when(n >= long, l_sum).otherwise(F.lit(0)).cast(numbers.PRICE_SUM).alias("_b"),
     )
-    lhs = F.col("_a") * F.lit(long).cast(dec)
-    rhs = F.col("_b") * F.lit(short).cast(dec)
+    lhs, rhs = weighed("_a", "_b", short, long)
     x = x.withColumn("_d", F.when(lhs > rhs, 1).when(lhs < rhs, -1).otherwise(0))
     x = x.withColumn("_d_prev", F.lag("_d").over(w))
     first = long if warmup == "compat" else long + 1
@@ -97,10 +98,17 @@ def crossover_signals(candles: DataFrame, short: int = 20, long: int = 50,
                 F.col("close").alias("execute_price"),
                 (F.col("_a").cast("double") / F.lit(float(short))).alias("sma_short"),
                 (F.col("_b").cast("double") / F.lit(float(long))).alias("sma_long"),
-                F.col("window_end").alias("ts"),
+                F.col("window_end").alias("ts"), *carried,
             ))
 
 
+def weighed(short_sum: str, long_sum: str, short: int, long: int) -> tuple:
+    """Two columns that compare as the averages of the two sums do, without a division."""
+    common = gcd(short, long)
+    return tuple(F.col(c) * F.lit(n).cast(T.DecimalType(len(str(n)), 0))
+                 for c, n in ((short_sum, long // common), (long_sum, short // common)))
+
+
 def signal_summary(candles: DataFrame, short: int = 20, long: int = 50,
                    warmup: str = "compat") -> DataFrame:
     """Per series: bars seen, BUY and SELL counts and the time of the first signal."""

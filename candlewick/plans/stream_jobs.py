@@ -48,9 +48,8 @@ def stream_crossover_signals(spark: SparkSession, root: str, out: str | None = N
                              max_files: int | None = None) -> DataFrame:
     """SMA-20/50 crossovers from the bar stream with per-series state."""
     out, cp = _dirs(spark, "stream_crossover_signals", out)
-    SS.stream_crossover_signals(common.read_stream(spark, root, "bars", max_files),
-                                f"{out}/signals", cp)
-    return spark.read.parquet(f"{out}/signals").select(*SIGNAL_COLUMNS)
+    SS.stream_crossover_signals(common.read_stream(spark, root, "bars", max_files), out, cp)
+    return SS.read_signals(spark, out).select(*SIGNAL_COLUMNS)
 
 
 def stream_lot_ledger(spark: SparkSession, root: str, out: str | None = None,
@@ -92,3 +91,29 @@ def stream_dedupe_ticks(spark: SparkSession, root: str, out: str | None = None,
     SF.stream_dedupe_ticks(common.read_stream(spark, root, "tick_records", max_files), out, cp)
     return spark.read.parquet(f"{out}/ticks").select(
         "seq", "symbol", "price", "volume", "ts", "record_ts", "topic_partition")
+
+
+def live_trading_chain(spark: SparkSession, root: str, out: str | None = None, max_files: int | None = None,
+                       trigger: str | None = None) -> DataFrame:
+    """Ticks to candles to signals to paper trades, each stage a stream of its own that follows the
+    commits of the stage before; returns every lot's latest state.
+
+    Stages have their folders ``candles``, ``signals`` and ``lots`` under ``out``, with late ticks beside the
+    candles.  By default each stage takes what is there and stops; with a ``trigger`` such as
+    ``10 seconds`` all three run side by side until the ticks that had landed are through."""
+    out = out or session.run_dir(spark, "live_trading_chain")
+    candles, signals, lots = (f"{out}/{stage}" for stage in ("candles", "signals", "lots"))
+    ticks = common.read_stream(spark, root, "tick_records", max_files)
+    running = [SC.stream_closed_candles(ticks, candles, f"{candles}/_checkpoint", trigger=trigger)]
+    if trigger:
+        running[0].processAllAvailable()  # its first commit, which the next stage starts from
+    running.append(SS.follow_candles(spark, candles, signals, f"{signals}/_checkpoint", trigger=trigger))
+    if trigger:
+        running[1].processAllAvailable()
+    running.append(SL.follow_signals(spark, signals, lots, f"{lots}/_checkpoint", trigger=trigger))
+    if trigger:
+        for query in running:
+            query.processAllAvailable()
+        for query in running:
+            query.stop()
+    return SL.read_ledger(spark, lots).select(*TRADE_COLUMNS)

@@ -12,7 +12,7 @@ The stream arrives in arrival order (``seq``).  Every micro-batch:
 A candle is emitted exactly once and never revised: after its window closes, every later
 tick for it is late.  The result equals the batch ``candles_dropping_late`` however the
 stream is cut into batches.  State is the clock, the largest seq and the open windows; it is
-stored per micro-batch id next to the output.
+committed together with the batch's candles.
 """
 
 from __future__ import annotations
@@ -24,8 +24,7 @@ from pyspark.sql import functions as F
 
 from candlewick.operators import candles as C
 from candlewick.operators import scan
-from candlewick.sources import sinks
-from candlewick.streaming import common
+from candlewick.streaming import commits
 
 PARTIAL_KEYS = ["symbol", "window_size", "_size_us", "_start_us"]
 
@@ -47,56 +46,57 @@ def _merge(parts: DataFrame) -> DataFrame:
     )
 
 
-def closed_candle_batch(batch: DataFrame, batch_id: int, out: str,
+def closed_candle_batch(batch: DataFrame, batch_id: int, log: commits.CommitLog,
                         sizes: Sequence[str] = C.DEFAULT_SIZES) -> None:
     """Process one micro-batch of ticks; see the module docstring."""
     spark = batch.sparkSession
-    clock_path, open_path = f"{out}/state/clock", f"{out}/state/open"
-    prev_clock = common.latest_before(spark, clock_path, batch_id)
-    clock0, seq0 = (None, None) if prev_clock is None else tuple(prev_clock.first())
-    ticks = C.distinct_ticks(batch.select("seq", "symbol", "price", "volume", "ts"))
+    before, opened = log.state("clock"), log.state("open")
+    clock0, seq0 = (None, None) if before is None else tuple(before.first())
+    ticks = C.distinct_ticks(batch.select("seq", "symbol", "price", "volume", "ts")).persist()
+    stats = ticks.agg(F.max(F.unix_micros("ts")).alias("clock"), F.max("seq").alias("seq")).first()
+    tables = {}
+    new = ticks
     if seq0 is not None:
         # Copies of earlier ticks, or ticks overtaken by later ones: kept apart, never dropped.
-        sinks.write_batch(ticks.filter(F.col("seq") <= F.lit(seq0)), f"{out}/overtaken_ticks", batch_id)
-        ticks = ticks.filter(F.col("seq") > F.lit(seq0))
-    clocked = scan.running(ticks.withColumn("_ts_us", F.unix_micros("ts")), "seq",
+        tables["overtaken_ticks"] = ticks.filter(F.col("seq") <= F.lit(seq0))
+        new = ticks.filter(F.col("seq") > F.lit(seq0))
+    clocked = scan.running(new.withColumn("_ts_us", F.unix_micros("ts")), "seq",
                            {"_clock_us": ("max", "_ts_us")}, inclusive=False)
     if clock0 is not None:
         clocked = clocked.withColumn("_clock_us", F.greatest("_clock_us", F.lit(clock0)))
-    clocked = clocked.withColumn("clock", F.timestamp_micros("_clock_us"))
+    clocked = clocked.withColumn("clock", F.timestamp_micros("_clock_us")).persist()
     x = C.expand_sizes(clocked, list(sizes), "ts")
     end_us = F.col("_start_us") + F.col("_size_us")
     x = x.withColumn("late", F.coalesce(F.col("_clock_us") >= end_us, F.lit(False)))
     parts = _partials(x.filter(~F.col("late")))
-    prev_open = common.latest_before(spark, open_path, batch_id)
-    if prev_open is not None:
-        parts = _merge(parts.unionByName(prev_open))
-    stats = ticks.agg(F.max(F.unix_micros("ts")).alias("clock"), F.max("seq").alias("seq")).first()
+    if opened is not None:
+        parts = _merge(parts.unionByName(opened))
     clock1 = max([c for c in (clock0, stats["clock"]) if c is not None], default=None)
     seq1 = max([s for s in (seq0, stats["seq"]) if s is not None], default=None)
-    if clock1 is None:
-        closed_now = F.lit(False)
-    else:
-        closed_now = end_us <= F.lit(clock1)
-    parts = parts.withColumn("_closed", closed_now)
-    emitted = parts.filter("_closed").select(
+    closed = F.lit(False) if clock1 is None else end_us <= F.lit(clock1)
+    parts = parts.withColumn("_closed", closed).persist()
+    tables["candles"] = parts.filter("_closed").select(
         "symbol", "window_size", F.timestamp_micros("_start_us").alias("window_start"),
         F.timestamp_micros(end_us).alias("window_end"), "open", "high", "low", "close", "volume")
-    sinks.write_batch(emitted, f"{out}/candles", batch_id)
-    sinks.write_state(parts.filter(~F.col("_closed")).drop("_closed"), open_path, batch_id)
-    late = x.filter("late").select("seq", "symbol", "price", "volume", "ts", "window_size", "clock")
-    sinks.write_batch(late, f"{out}/late_ticks", batch_id)
-    state = spark.createDataFrame([(clock1, seq1)], "clock_us long, seq long")
-    sinks.write_state(state, clock_path, batch_id)
+    tables["late_ticks"] = x.filter("late").select(
+        "seq", "symbol", "price", "volume", "ts", "window_size", "clock")
+    log.commit(batch_id, tables, {
+        "open": parts.filter(~F.col("_closed")).drop("_closed"),
+        "clock": spark.createDataFrame([(clock1, seq1)], "clock_us long, seq long")})
+    for shared in (parts, clocked, ticks):
+        shared.unpersist()
 
 
 def stream_closed_candles(ticks: DataFrame, out: str, checkpoint: str,
                           sizes: Sequence[str] = C.DEFAULT_SIZES, trigger: str | None = None):
     """Run the closed-candle job over a tick stream; candles land in ``<out>/candles``."""
-    writer = (ticks.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, bid: closed_candle_batch(df, bid, out, sizes)))
-    return common.run(writer, trigger)
+    return commits.run_committed(ticks, out, checkpoint, lambda rows, batch, log: closed_candle_batch(
+        rows, batch, log, sizes), trigger)
+
+
+CANDLES = ("symbol string, window_size string, window_start timestamp, window_end timestamp, open double, "
+           "high double, low double, close double, volume double")
 
 
 def read_closed_candles(spark, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/candles").drop("batch")
+    return commits.read_committed(spark, out, "candles", CANDLES)

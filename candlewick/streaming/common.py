@@ -28,25 +28,6 @@ def run(writer, trigger: str | None = None):
     return q
 
 
-def latest_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """The state written by the latest micro-batch before ``batch_id``, if any.
-
-    Micro-batch ids are consecutive, so the previous batch's partition is read directly; only
-    when it is missing (the first batch, or state written by another job layout) are the
-    other partitions listed."""
-    previous = f"{path}/batch={batch_id - 1}"
-    if batch_id > 0 and sinks.table_exists(spark, previous):
-        return spark.read.parquet(previous)
-    if not sinks.table_exists(spark, path):
-        return None
-    t = spark.read.parquet(path)
-    ids = t.select(F.col("batch").cast("long").alias("b")).filter(F.col("b") < batch_id)
-    last = ids.agg(F.max("b")).first()[0]
-    if last is None:
-        return None
-    return t.filter(F.col("batch").cast("long") == last).drop("batch")
-
-
 def written_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     """All rows written by micro-batches other than ``batch_id``."""
     if not sinks.table_exists(spark, path):

@@ -4,11 +4,11 @@ Each micro-batch is matched on its own with the batch LIFO operator (``lots_and_
 Lots carried over from earlier batches always sit below the batch's own lots on the stack,
 so the only interaction is this: the j-th SELL of a symbol that finds no lot of its own batch
 closes the j-th lot from the top of the carried stack, if there is one.  State per symbol is
-the carried open lots (with their stack depth) and the lot counter; both are small tables
-stored per micro-batch id, and no symbol's signals are ever gathered in one task.
+the carried open lots (with their stack depth) and the lot counter, and no symbol's signals are
+ever gathered in one task.
 
 Each output row is one ledger change together with the lot's state after it (an OPEN row when
-a lot opens, a CLOSED row when it closes), so changes and lot states are one commit.
+a lot opens, a CLOSED row when it closes).  Changes, the stack and the counters are one commit.
 """
 
 from __future__ import annotations
@@ -20,20 +20,23 @@ from candlewick.functions import numbers, timewin
 from candlewick.operators import dedupe
 from candlewick.operators import lots as L
 from candlewick.operators import scan
-from candlewick.sources import sinks
-from candlewick.streaming import common
+from candlewick.streaming import commits
+from candlewick.streaming.signals import SIGNALS
+
+CHANGES = ("change_id string, event_type string, symbol string, id long, quantity int, open_price decimal(18,2), "
+           "close_price decimal(18,2), pnl decimal(18,2), status string, created_at timestamp, closed_at timestamp, "
+           "payload string")
 
 STACK_COLUMNS = ["symbol", "id", "quantity", "open_price", "created_at", "depth"]
 
 
-def ledger_batch(batch: DataFrame, batch_id: int, out: str, quantity: int = 10) -> None:
-    spark = batch.sparkSession
-    stack_path, count_path = f"{out}/state/stack", f"{out}/state/counters"
-    stack = common.latest_before(spark, stack_path, batch_id)
-    counters = common.latest_before(spark, count_path, batch_id)
+def ledger_batch(batch: DataFrame, batch_id: int, log: commits.CommitLog, upto: int = -1,
+                 quantity: int = 10) -> None:
+    """Commit the ledger changes that one micro-batch of signals makes, in ``seq`` order."""
+    stack, counters = log.state("stack"), log.state("counters")
     signals = batch.select("seq", "symbol", "window_size", "signal_type", "execute_price", "ts")
 
-    m = L.levels(signals, "seq", scan.ROWS_PER_BUCKET)
+    m = L.levels(signals, "seq", scan.ROWS_PER_BUCKET).persist()
     opens = m.filter(~F.col("_sell"))
     closed_in_batch = F.col("next").isNotNull() & F.col("next._sell")
     open_price = numbers.money("execute_price")
@@ -116,21 +119,28 @@ def ledger_batch(batch: DataFrame, batch_id: int, out: str, quantity: int = 10)
             F.col("status").alias("status"),
             timewin.utc_iso(F.col("created_at")).alias("createdAt")),
             {"ignoreNullFields": "false"}))
-    sinks.write_batch(changes, f"{out}/changes", batch_id)
-    sinks.write_state(new_stack, stack_path, batch_id)
-    sinks.write_state(new_counters, count_path, batch_id)
+    # A lot opens once and closes once, so this names a change among those of all symbols.
+    changes = changes.withColumn("change_id", F.concat_ws(":", "symbol", F.col("id").cast("string"), "event_type"))
+    log.commit(batch_id, {"changes": changes.select(*[c.split()[0] for c in CHANGES.split(", ")])}, {"stack": new_stack, "counters": new_counters}, upto)
+    m.unpersist()
 
 
 def stream_lot_ledger(signals: DataFrame, out: str, checkpoint: str, quantity: int = 10,
                       trigger: str | None = None):
-    writer = (signals.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, bid: ledger_batch(df, bid, out, quantity)))
-    return common.run(writer, trigger)
+    """Keep the ledger of a stream of signals in ``seq`` order, in ``<out>/changes``."""
+    return commits.run_committed(signals, out, checkpoint, lambda rows, batch, log: ledger_batch(
+        rows, batch, log, quantity=quantity), trigger)
+
+
+def follow_signals(spark, signals: str, out: str, checkpoint: str, quantity: int = 10, trigger: str | None = None):
+    """Keep the ledger of the signals that another stream commits under ``signals``."""
+    return commits.run_after(spark, signals, "signals", SIGNALS, out, checkpoint, lambda rows, batch, log, upto: ledger_batch(
+        rows, batch, log, upto, quantity), trigger)
 
 
 def read_ledger(spark, out: str) -> DataFrame:
     """Latest state of every lot: its CLOSED row if it has one, else its OPEN row."""
-    ch = spark.read.parquet(f"{out}/changes")
+    ch = commits.read_committed(spark, out, "changes", CHANGES)
     ranked = ch.withColumn("_rank", F.when(F.col("status") == "CLOSED", 0).otherwise(1))
     latest = dedupe.first_arrivals(ranked, ["symbol", "id"], "_rank")
     return latest.select(*L.TRADE_COLUMNS)

@@ -1,85 +1,65 @@
-"""SMA crossover signals over a live candle stream with per-series state.
+"""SMA crossover signals over a live candle stream.
 
-State per series ``(symbol, window_size)``: the last ``long`` closes, the bar count, the last
-``window_end`` kept and the previous averages' exact sums.  A bar at or before the last kept
-``window_end`` (a re-delivery or a late bar) is skipped.  Sums are exact decimals of the
-closes' shortest text, so the stream agrees with the batch ``crossover_signals``.  Only the
-five columns the detector needs are shipped to Python, and state never expires.
+Each micro-batch runs the batch operator on its candles and, before them, the last ``long`` candles of each
+series that earlier batches kept; these give every new candle its full averages and the sign of
+the candle before it.  State is those candles, bounded per series, and never expires.  A bar at or
+before the last one kept of its series (a re-delivery or a late bar) is skipped.
 """
 
 from __future__ import annotations
 
-from decimal import Decimal
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
+from candlewick.operators import indicators as I
+from candlewick.operators import lots as L
+from candlewick.sources import events
+from candlewick.streaming import commits
 
-from candlewick.operators.indicators import SIGNAL_COLUMNS
-from candlewick.streaming import common
+CANDLES = "symbol string, window_size string, window_end timestamp, close double"
+SIGNALS = ("symbol string, window_size string, signal_type string, execute_price double, sma_short double, "
+           "sma_long double, ts timestamp, seq long, key string")
 
-SIGNAL_SCHEMA = T.StructType([
-    T.StructField("symbol", T.StringType()), T.StructField("window_size", T.StringType()),
-    T.StructField("signal_type", T.StringType()), T.StructField("execute_price", T.DoubleType()),
-    T.StructField("sma_short", T.DoubleType()), T.StructField("sma_long", T.DoubleType()),
-    T.StructField("ts", T.TimestampType()),
-])
 
-STATE_SCHEMA = T.StructType([
-    T.StructField("closes", T.ArrayType(T.DoubleType())),
-    T.StructField("n", T.LongType()),
-    T.StructField("last_end", T.TimestampType()),
-    T.StructField("prev_short_sum", T.StringType()),
-    T.StructField("prev_long_sum", T.StringType()),
-])
+def signal_batch(candles: DataFrame, batch: int, log: commits.CommitLog, upto: int = -1, short: int = 20,
+                 long: int = 50, order_col: str | None = None) -> None:
+    """Commit the signals of one micro-batch, keyed ``symbol:window_size`` and numbered by ``seq``: by
+    time, ties to the shorter window.
 
+    ``order_col`` is the arrival order of the candles; without it they come in time order."""
+    columns = [*I.SERIES, "window_end", "close"]
+    before = log.state("candles")
+    if order_col:
+        arrived = Window.partitionBy(*I.SERIES).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+        candles = candles.withColumn("_latest", F.max("window_end").over(arrived)).where(
+            "_latest is null or window_end > _latest")
+    known = candles.select(*columns, F.lit(True).alias("new"))
+    if before is not None:
+        last = before.groupBy(*I.SERIES).agg(F.max("window_end").alias("_last"))
+        known = (known.join(last, list(I.SERIES), "left").where("_last is null or window_end > _last").drop("_last")
+                 .unionByName(before.withColumn("new", F.lit(False))))
+    known = known.persist()
+    found = I.crossover_signals(known, short, long, carried=["new"]).where("new").drop("new")
+    found = L.signal_order(found, name="seq").withColumn("key", events.event_key("signals"))
+    newest = Window.partitionBy(*I.SERIES).orderBy(F.col("window_end").desc())
+    kept = known.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") <= long).select(*columns)
+    log.commit(batch, {"signals": found}, {"candles": kept}, upto)
+    known.unpersist()
 
-def detector(short: int = 20, long: int = 50):
-    """The per-series state function.  It refers only to its own locals and to pandas and
-    the standard library, so Python workers need nothing of this package to run it."""
-    columns = list(SIGNAL_COLUMNS)
 
-    def exact(x: float) -> Decimal:
-        return Decimal(repr(float(x)))
+def stream_crossover_signals(bars: DataFrame, out: str, checkpoint: str, short: int = 20,
+                             long: int = 50, trigger: str | None = None):
+    """Signals from a stream of bars in ``bar_seq`` order, in ``<out>/signals``."""
+    return commits.run_committed(bars, out, checkpoint, lambda rows, batch, log: signal_batch(
+        rows, batch, log, short=short, long=long, order_col="bar_seq"), trigger)
 
-    def step(key, chunks, state):
-        rows = pd.concat(list(chunks), ignore_index=True).sort_values("bar_seq", kind="stable")
-        if state.exists:
-            closes, n, last_end, a_prev, b_prev = state.get
-            closes, a_prev, b_prev = list(closes), Decimal(a_prev), Decimal(b_prev)
-        else:
-            closes, n, last_end, a_prev, b_prev = [], 0, None, Decimal(0), Decimal(0)
-        out = []
-        for end, close in zip(rows["window_end"], rows["close"]):
-            end = pd.Timestamp(end)
-            if last_end is not None and end <= pd.Timestamp(last_end):
-                continue
-            last_end, n = end, n + 1
-            closes = (closes + [float(close)])[-long:]
-            exact_closes = [exact(c) for c in closes]
-            a = sum(exact_closes[-short:]) if n >= short else Decimal(0)
-            b = sum(exact_closes) if n >= long else Decimal(0)
-            if n >= long:
-                before = (a_prev * long > b_prev * short) - (a_prev * long < b_prev * short)
-                now = (a * long > b * short) - (a * long < b * short)
-                kind = "BUY" if before < 0 < now else "SELL" if before > 0 > now else None
-                if kind:
-                    out.append((key[0], key[1], kind, float(close), float(a) / short,
-                                float(b) / long, end))
-            a_prev, b_prev = a, b
-        state.update((closes, int(n), None if last_end is None else pd.Timestamp(last_end).to_pydatetime(),
-                      str(a_prev), str(b_prev)))
-        yield pd.DataFrame(out, columns=columns)
-    return step
 
+def follow_candles(spark, candles: str, out: str, checkpoint: str, short: int = 20, long: int = 50,
+                   trigger: str | None = None):
+    """Signals from the candles that another stream commits under ``candles``."""
+    return commits.run_after(spark, candles, "candles", CANDLES, out, checkpoint, lambda rows, batch, log, upto: signal_batch(
+        rows, batch, log, upto, short, long), trigger)
 
-def stream_crossover_signals(bars: DataFrame, sink: str, checkpoint: str, short: int = 20,
-                             long: int = 50, trigger: str | None = None):
-    """Append crossover signals from a bar stream to ``sink`` through ``checkpoint``."""
-    slim = bars.select("symbol", "window_size", "window_end", "close", "bar_seq")
-    sig = slim.groupBy("symbol", "window_size").applyInPandasWithState(
-        detector(short, long), SIGNAL_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    writer = (sig.writeStream.outputMode("append").format("parquet")
-              .option("checkpointLocation", checkpoint).option("path", sink))
-    return common.run(writer, trigger)
+
+def read_signals(spark, out: str) -> DataFrame:
+    return commits.read_committed(spark, out, "signals", SIGNALS)

@@ -133,11 +133,101 @@ def test_overtaken_ticks_are_kept_apart(spark, tmp_path):
     from datetime import datetime, timezone
 
     from candlewick.streaming.candles import closed_candle_batch
+    from candlewick.streaming.commits import CommitLog
 
     t = datetime(2026, 3, 2, 15, 0, tzinfo=timezone.utc)
     ticks = spark.createDataFrame([(s, "AAA", 1.0, 1.0, t) for s in range(1, 7)],
                                   "seq long, symbol string, price double, volume double, ts timestamp")
-    closed_candle_batch(ticks.where("seq > 3"), 0, str(tmp_path))
-    closed_candle_batch(ticks.where("seq <= 3"), 1, str(tmp_path))
+    closed_candle_batch(ticks.where("seq > 3"), 0, CommitLog(spark, str(tmp_path)))
+    closed_candle_batch(ticks.where("seq <= 3"), 1, CommitLog(spark, str(tmp_path)))
     overtaken = spark.read.parquet(str(tmp_path / "overtaken_ticks"))
     assert sorted(r.seq for r in overtaken.collect()) == [1, 2, 3]
+
+
+def _model_ledger(ticks):
+    """The whole chain on one machine: late ticks dropped per size, closed candles, crossings, lots."""
+    from datetime import timedelta
+    from decimal import ROUND_HALF_UP, Decimal
+
+    epoch = ticks[0]["ts"].replace(year=1970, month=1, day=1, hour=0, minute=0, second=0, microsecond=0)
+    sizes = [timedelta(minutes=1), timedelta(minutes=5), timedelta(hours=1)]
+    closes, clock = {}, None
+    for t in sorted({r["seq"]: r for r in ticks}.values(), key=lambda r: r["seq"]):
+        for size in sizes:
+            end = t["ts"] - (t["ts"] - epoch) % size + size
+            if clock is None or clock < end:
+                closes[t["symbol"], size, end] = t["price"]
+        clock = t["ts"] if clock is None else max(clock, t["ts"])
+    series, signals = {}, []
+    for (symbol, size, end), close in sorted(closes.items(), key=lambda kv: (kv[0][2], kv[0][1])):
+        if end > clock:
+            continue
+        c, gap = series.setdefault((symbol, size), ([], [0]))
+        c.append(Decimal(repr(close)))
+        short = sum(c[-20:]) * 5 if len(c) >= 20 else 0
+        long = sum(c[-50:]) * 2 if len(c) >= 50 else 0
+        gap.append((short > long) - (short < long))
+        if len(c) >= 50 and gap[-2] * gap[-1] < 0:
+            signals.append((symbol, end, c[-1], gap[-1] > 0))
+    cents, lots, stack = Decimal("0.01"), [], {}
+    for symbol, end, price, buys in signals:
+        rounded = price.quantize(cents, ROUND_HALF_UP)
+        if buys:
+            lots.append([symbol, 1 + sum(x[0] == symbol for x in lots), 10, rounded, None, None, "OPEN", end, None])
+            stack.setdefault(symbol, []).append(lots[-1])
+        elif stack.get(symbol):
+            lot = stack[symbol].pop()
+            lot[4:7] = rounded, ((price - lot[3]) * 10).quantize(cents, ROUND_HALF_UP), "CLOSED"
+            lot[8] = end
+    return lots
+
+
+def test_live_chain_over_several_files_with_a_stop_in_every_stage(spark, tmp_path, monkeypatch):
+    import math
+    from datetime import datetime, timedelta
+
+    import pytest
+
+    from candlewick import schemas
+    from candlewick.streaming import commits
+
+    # Made-up ticks of two symbols whose prices swing, some late, some repeated.
+    start, rows = datetime(2026, 3, 2, 15, 0), []
+    for n in range(1500):
+        late = timedelta(minutes=7) if n % 97 == 0 else timedelta(0)
+        ts = start + timedelta(seconds=20 * n) - late
+        rows.append((n + 1, 0, ts, "XC:A" if n % 2 else "B", round(100 + 9 * math.sin(n / 60 + n % 2), 3), 1.0, ts))
+    rows += rows[200:210]
+    root, out = tmp_path / "landed", str(tmp_path / "job")
+    table = spark.createDataFrame(rows, schemas.TICK_RECORDS)
+    (tmp_path / "one").mkdir()
+    table.coalesce(1).write.parquet(str(tmp_path / "one" / "tick_records.parquet"))
+    files = _split(spark, tmp_path / "one", "tick_records", "seq", tmp_path / "parts", 4)
+    _land(files, root, 2)
+    stream_jobs.live_trading_chain(spark, str(root), out, max_files=1)
+    _land(files, root, 4)
+
+    enter, stops = commits.CommitLog._enter, {"candles": "before", "signals": "after", "lots": "before"}
+
+    def stopped(self, *entry):
+        kind = stops.pop(self.out.rsplit("/", 1)[-1], None)
+        if kind != "before":
+            enter(self, *entry)
+        if kind:
+            raise RuntimeError("stopped by the test")
+
+    monkeypatch.setattr(commits.CommitLog, "_enter", stopped)
+    for _ in range(3):
+        with pytest.raises(Exception, match="stopped by the test"):
+            stream_jobs.live_trading_chain(spark, str(root), out, max_files=1)
+    got = stream_jobs.live_trading_chain(spark, str(root), out, max_files=1)
+    want = _model_ledger([r.asDict() for r in table.collect()])
+    assert len(want) > 4 and any(lot[6] == "CLOSED" for lot in want)
+    assert sorted(tuple(r) for r in got.collect()) == sorted(map(tuple, want))
+    changes = commits.read_committed(spark, f"{out}/lots", "changes")
+    assert changes.count() == changes.select("change_id").distinct().count() == sum(1 + (x[6] == "CLOSED") for x in want)
+    signals = commits.read_committed(spark, f"{out}/signals", "signals")
+    assert {r["key"] for r in signals.collect()} <= {f"{s}:{w}" for s in ("XC:A", "B") for w in ("1m", "5m", "1h")}
+    assert {r["window_size"] for r in commits.read_committed(spark, f"{out}/candles", "late_ticks").collect()} >= {"1m", "5m"}
+    # States of earlier batches are gone, but for one left by each run that was stopped.
+    assert len(list((tmp_path / "job" / "candles" / "state" / "open").iterdir())) <= 4
