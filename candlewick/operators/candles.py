@@ -191,6 +191,26 @@ def candles_dropping_late(ticks: DataFrame, sizes: Sequence[str] = DEFAULT_SIZES
     return built.select(*CANDLE_COLUMNS), late
 
 
+def late_corrections(ticks: DataFrame, sizes: Sequence[str] = DEFAULT_SIZES, time_col: str = "ts",
+                     order_col: str = "seq", rows_per_bucket: int = scan.ROWS_PER_BUCKET) -> DataFrame:
+    """Candles that a zero-grace job got wrong: one row per window that holds a late tick.
+
+    ``open`` to ``volume`` cover all ticks, ``live_open`` to ``live_volume`` those that were in time (null if none
+    was); both come from one aggregate."""
+    tagged = tag_late(ticks, sizes, time_col, order_col, rows_per_bucket=rows_per_bucket)
+    live = ~F.col("late")
+    for c in ("price", "volume", order_col):
+        tagged = tagged.withColumn(f"_live_{c}", F.when(live, F.col(c)))
+    in_time = [a.alias(f"live_{c}") for a, c in zip(
+        _ohlcv_aggs("_live_price", f"_live_{order_col}", "_live_volume"), CANDLE_COLUMNS[4:])]
+    windows = tagged.groupBy("symbol", "window_size", "_start_us", "window_end").agg(
+        F.count(F.when(F.col("late"), True)).alias("late_ticks"),
+        *_ohlcv_aggs("price", order_col, "volume")[:5], *in_time)
+    return windows.where("late_ticks > 0").select(
+        "symbol", "window_size", F.timestamp_micros("_start_us").alias("window_start"), "window_end", "late_ticks",
+        *CANDLE_COLUMNS[4:], *[f"live_{c}" for c in CANDLE_COLUMNS[4:]])
+
+
 def late_report(ticks: DataFrame, sizes: Sequence[str] = DEFAULT_SIZES, time_col: str = "ts",
                 order_col: str = "seq", rows_per_bucket: int = scan.ROWS_PER_BUCKET) -> DataFrame:
     """Per symbol and size: ticks seen and ticks a zero-grace candle job would drop as late."""

@@ -102,6 +102,36 @@ def crossover_signals(candles: DataFrame, short: int = 20, long: int = 50,
             ))
 
 
+def crossings(candles: DataFrame, pairs: Sequence[tuple[int, int]]) -> DataFrame:
+    """Crossover signals of many (short, long) period ``pairs`` from one pass over the candles.
+
+    Each signal has its ``short_period`` and ``long_period``, and is found as by ``crossover_signals`` with
+    ``compat``.  The sum of any last p closes is the difference of two running sums, so all pairs
+    share one sort of each series and one column."""
+    w = _series_window()
+    x = candles.select(*SERIES, "window_end", "close", F.row_number().over(w).alias("_n"),
+                       F.sum(numbers.exact("close")).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_through"))
+    periods = sorted({p for pair in pairs for p in pair})
+    x = x.select("*", *[F.when(F.col("_n") >= p, F.col("_through") - F.coalesce(F.lag("_through", p).over(w), F.lit(0)))
+                        .otherwise(F.lit(0)).cast(numbers.PRICE_SUM).alias(f"_sum{p}") for p in periods])
+
+    def side(short: int, long: int):
+        a, b = weighed(f"_sum{short}", f"_sum{long}", short, long)
+        return F.when(a > b, 1).when(a < b, -1).otherwise(0)
+
+    x = x.select(*SERIES, "window_end", "close", "_n", *[side(*p).alias(f"_side{i}") for i, p in enumerate(pairs)])
+
+    def signal(i: int, short: int, long: int):
+        before, now = F.lag(f"_side{i}").over(w), F.col(f"_side{i}")
+        kind = F.when((F.col("_n") >= long) & (before * now < 0), F.when(now > 0, "BUY").otherwise("SELL"))
+        return F.struct(F.lit(short).alias("short_period"), F.lit(long).alias("long_period"), kind.alias("signal_type"))
+
+    found = x.select(*SERIES, "window_end", "close", F.array(*[signal(i, *p) for i, p in enumerate(pairs)]).alias("_all"))
+    crossed = F.filter("_all", lambda s: s["signal_type"].isNotNull())
+    return (found.where(F.exists("_all", lambda s: s["signal_type"].isNotNull()))
+            .select(*SERIES, F.col("close").alias("execute_price"), F.col("window_end").alias("ts"), F.inline(crossed)))
+
+
 def weighed(short_sum: str, long_sum: str, short: int, long: int) -> tuple:
     """Two columns that compare as the averages of the two sums do, without a division."""
     common = gcd(short, long)

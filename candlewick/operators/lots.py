@@ -41,18 +41,19 @@ def _is_sell():
     return F.coalesce(F.col("signal_type") == "SELL", F.lit(False))
 
 
-def levels(signals: DataFrame, order_col: str = "seq",
-           rows_per_bucket: int = scan.ROWS_PER_BUCKET) -> DataFrame:
+def levels(signals: DataFrame, order_col: str = "seq", rows_per_bucket: int = scan.ROWS_PER_BUCKET,
+           by: Sequence[str] = ("symbol",)) -> DataFrame:
     """Signals with ``_sell``, the running open count ``_depth``, the lot number ``_lot``,
-    the stack ``_level`` and the previous / next row at the same level (``prev``, ``next``)."""
-    s = signals.withColumn("_sell", _is_sell())
+    the stack ``_level`` and the previous / next row at the same level (``prev``, ``next``).
+    Lots are matched within ``by``."""
+    s = scan.with_buckets(signals, order_col, rows_per_bucket).withColumn("_sell", _is_sell())
     s = s.withColumn("_delta", F.when(F.col("_sell"), -1).otherwise(1)) \
          .withColumn("_opens", F.when(F.col("_sell"), 0).otherwise(1))
     s = scan.running(s, order_col, {"_depth": ("sum", "_delta"), "_lot": ("sum", "_opens")},
-                     keys=["symbol"], inclusive=True, rows_per_bucket=rows_per_bucket)
+                     keys=by, inclusive=True, rows_per_bucket=rows_per_bucket)
     s = s.withColumn("_level", F.when(F.col("_sell"), F.col("_depth") + 1).otherwise(F.col("_depth")))
-    return scan.neighbors(s, ["symbol", "_level"], order_col,
-                          ["_sell", "execute_price", "ts"], rows_per_bucket=rows_per_bucket)
+    return scan.neighbors(s, [*by, "_level"], order_col,
+                          ["_sell", "execute_price", "ts"], rows_per_bucket=rows_per_bucket).drop(scan.BUCKET)
 
 
 def lots_and_unmatched(signals: DataFrame, quantity: int = 10, order_col: str = "seq",
@@ -122,20 +123,23 @@ def realized_pnl(lots: DataFrame, quantity_col: str = "quantity") -> DataFrame:
                                                    F.col(quantity_col)))
 
 
-def lot_summary(trades: DataFrame, unmatched: DataFrame) -> DataFrame:
-    """Per symbol: lots opened, closed and still open, unmatched SELLs and realized P&L."""
-    per = trades.groupBy("symbol").agg(
-        F.count(F.lit(1)).alias("lots_opened"),
-        F.count(F.when(F.col("status") == "CLOSED", True)).alias("lots_closed"),
-        F.sum("pnl").alias("_pnl"),
-    )
-    lonely = unmatched.groupBy("symbol").agg(F.count(F.lit(1)).alias("unmatched_sells"))
-    out = per.join(lonely, on="symbol", how="full")
-    return out.select(
-        "symbol",
-        F.coalesce("lots_opened", F.lit(0)).cast("long").alias("lots_opened"),
-        F.coalesce("lots_closed", F.lit(0)).cast("long").alias("lots_closed"),
-        (F.coalesce("lots_opened", F.lit(0)) - F.coalesce("lots_closed", F.lit(0))).cast("long").alias("lots_open"),
-        F.coalesce("unmatched_sells", F.lit(0)).cast("long").alias("unmatched_sells"),
-        F.coalesce(F.col("_pnl"), F.lit(0)).cast(numbers.MONEY).alias("realized_pnl"),
-    )
+def lot_results(signals: DataFrame, by: Sequence[str] = ("symbol",), quantity: int = 10, order_col: str = "seq",
+                mark: str | None = None, rows_per_bucket: int = scan.ROWS_PER_BUCKET) -> DataFrame:
+    """What trading on signals brings, per ``by``: lots opened, closed and still open, SELLs that found none,
+    closed lots that gained (``wins``) and realized P&L, all from one matching pass.
+
+    With ``mark``, a column of the signals that holds a price, also what open lots would gain at it."""
+    m = levels(signals, order_col, rows_per_bucket, by)
+    opened = ~F.col("_sell")
+    closed = opened & F.coalesce(F.col("next._sell"), F.lit(False))
+    lonely = F.col("_sell") & F.coalesce(F.col("prev._sell"), F.lit(True))
+    price = numbers.money("execute_price")
+    gain = F.when(closed, numbers.realized("next.execute_price", price, F.lit(quantity)))
+    counts = {"lots_opened": opened, "lots_closed": closed, "lots_open": opened & ~closed, "unmatched_sells": lonely,
+              "wins": gain > 0}
+    sums = {"realized_pnl": gain}
+    if mark:
+        sums["open_pnl"] = F.when(opened & ~closed, numbers.realized(mark, price, F.lit(quantity)))
+    return m.groupBy(*by).agg(
+        *[F.count(F.when(c, True)).alias(n) for n, c in counts.items()],
+        *[F.coalesce(F.sum(c), F.lit(0)).cast(numbers.MONEY).alias(n) for n, c in sums.items()])

@@ -25,11 +25,16 @@ from pyspark.sql import functions as F
 
 ROWS_PER_BUCKET = 1 << 20
 
-_BUCKET = "_scan_bucket"
+BUCKET = "_scan_bucket"
 
 
 def with_buckets(df: DataFrame, order_col: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """Add ``_scan_bucket``, a non-decreasing function of ``order_col``."""
+    """Add ``_scan_bucket``, a non-decreasing function of ``order_col``.
+
+    Rows that have it already keep it: scans in one order can share their buckets, and with them the
+    shuffle."""
+    if BUCKET in df.columns:
+        return df
     o = F.col(order_col)
     stats = df.agg(
         F.struct(
@@ -42,7 +47,7 @@ def with_buckets(df: DataFrame, order_col: str, rows_per_bucket: int = ROWS_PER_
             ).alias("width"),
         )
     ).scalar()
-    return df.withColumn(_BUCKET, F.floor((o - stats["lo"]).cast("double") / stats["width"]))
+    return df.withColumn(BUCKET, F.floor((o - stats["lo"]).cast("double") / stats["width"]))
 
 
 def _combine(agg: str, before: Column, inside: Column) -> Column:
@@ -77,27 +82,27 @@ def running(
     keys = list(keys)
     b = with_buckets(df, order_col, rows_per_bucket)
 
-    totals = b.groupBy(*keys, _BUCKET).agg(
+    totals = b.groupBy(*keys, BUCKET).agg(
         *[_agg(a, F.col(c)).alias(f"_tot_{name}") for name, (a, c) in outputs.items()]
     )
-    over_buckets = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(
+    over_buckets = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(
         Window.unboundedPreceding, -1
     )
     offsets = totals.select(
-        *keys, _BUCKET,
+        *keys, BUCKET,
         *[_agg(a, F.col(f"_tot_{name}")).over(over_buckets).alias(f"_before_{name}")
           for name, (a, _) in outputs.items()],
     )
 
     end = Window.currentRow if inclusive else -1
-    inside = Window.partitionBy(*keys, _BUCKET).orderBy(order_col).rowsBetween(
+    inside = Window.partitionBy(*keys, BUCKET).orderBy(order_col).rowsBetween(
         Window.unboundedPreceding, end
     )
     scanned = b.select(
         "*", *[_agg(a, F.col(c)).over(inside).alias(f"_in_{name}")
                for name, (a, c) in outputs.items()]
     )
-    joined = scanned.join(offsets, on=[*keys, _BUCKET], how="left")
+    joined = scanned.join(offsets, on=[*keys, BUCKET], how="left")
     out = joined.select(
         *[F.col(c) for c in df.columns],
         *[_combine(a, F.col(f"_before_{name}"), F.col(f"_in_{name}")).alias(name)
@@ -125,7 +130,7 @@ def neighbors(
     fields = [order_col, *[f for f in fields if f != order_col]]
     b = with_buckets(df, order_col, rows_per_bucket)
     row = F.struct(*[F.col(f) for f in fields])
-    inside = Window.partitionBy(*keys, _BUCKET).orderBy(order_col)
+    inside = Window.partitionBy(*keys, BUCKET).orderBy(order_col)
     scanned = b.select(
         "*",
         F.lag(row).over(inside).alias("_prev_in"),
@@ -134,13 +139,13 @@ def neighbors(
     # Each (keys, bucket) has exactly one first row (no predecessor inside the bucket) and one
     # last row (no successor).  Ordering those small tables by bucket links every bucket to
     # the last row of the bucket before it and the first row of the bucket after it.
-    over_buckets = Window.partitionBy(*keys).orderBy(_BUCKET)
+    over_buckets = Window.partitionBy(*keys).orderBy(BUCKET)
     lasts = scanned.filter(F.col("_next_in").isNull()).select(
-        *keys, _BUCKET, F.lag(row).over(over_buckets).alias("_prev_bucket"))
+        *keys, BUCKET, F.lag(row).over(over_buckets).alias("_prev_bucket"))
     firsts = scanned.filter(F.col("_prev_in").isNull()).select(
-        *keys, _BUCKET, F.lead(row).over(over_buckets).alias("_next_bucket"))
-    joined = (scanned.join(lasts, on=[*keys, _BUCKET], how="left")
-              .join(firsts, on=[*keys, _BUCKET], how="left"))
+        *keys, BUCKET, F.lead(row).over(over_buckets).alias("_next_bucket"))
+    joined = (scanned.join(lasts, on=[*keys, BUCKET], how="left")
+              .join(firsts, on=[*keys, BUCKET], how="left"))
     return joined.select(
         *[F.col(c) for c in df.columns],
         F.coalesce("_prev_in", "_prev_bucket").alias(prev_name),

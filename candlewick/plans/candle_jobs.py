@@ -12,6 +12,7 @@ from candlewick.functions import timewin
 from candlewick.operators import candles as C
 from candlewick.operators import dedupe, feed
 from candlewick.sources import sinks, tables
+from candlewick.sources.versions import VersionedTables
 
 OHLCV = ["symbol", "window_start", "window_end", "open", "high", "low", "close", "volume"]
 
@@ -100,49 +101,37 @@ def candle_service(spark: SparkSession, root: str, out: str | None = None) -> Da
 
 # Incremental 1m candles -------------------------------------------------------------------
 
-# Declared, because batch names may look like dates and a batch may hold no rows.
-OWNED_SEQS = "seq long, batch string"
-PARTIALS = ("symbol string, _size_us long, _start_us long, open double, open_seq long, close double, "
-            "close_seq long, high double, low double, volume double, batch string")
-
-def merge_candle_batch(ticks: DataFrame, table: str, batch_id, size: str = "1m") -> None:
-    """Merge one batch of ticks into the persisted candle table at ``table``.
-
-    The table keeps, per batch, the seqs the batch was first to deliver and its partial
-    candles (open and close with their arrival ordinals).  A batch's seqs exclude those other
-    batches delivered, and re-running a batch replaces only its own partitions, so re-runs and
-    batch boundaries do not change the merged candles."""
-    spark = ticks.sparkSession
-    owned_path, parts_path = f"{table}/owned_seqs", f"{table}/partials"
-    t = C.distinct_ticks(ticks)
-    if sinks.table_exists(spark, owned_path):
-        others = (spark.read.schema(OWNED_SEQS).parquet(owned_path)
-                  .filter(F.col("batch") != F.lit(str(batch_id))).select("seq"))
-        t = t.join(others, on="seq", how="left_anti")
-    sinks.write_batch(t.select("seq"), owned_path, batch_id)
-    expanded = C.expand_sizes(t, [size], "ts")
-    partial = expanded.groupBy("symbol", "_size_us", "_start_us").agg(
-        F.min_by("price", "seq").alias("open"), F.min("seq").alias("open_seq"),
-        F.max_by("price", "seq").alias("close"), F.max("seq").alias("close_seq"),
-        F.max("price").alias("high"), F.min("price").alias("low"),
-        F.sum("volume").alias("volume"),
-    )
-    sinks.write_batch(partial, parts_path, batch_id)
-
-
-def read_merged_candles(spark: SparkSession, table: str) -> DataFrame:
-    """The candle table: batch partials merged per ``(symbol, window_start)``."""
-    p = spark.read.schema(PARTIALS).parquet(f"{table}/partials")
-    g = p.groupBy("symbol", "_size_us", "_start_us").agg(
-        F.min_by("open", "open_seq").alias("open"), F.max("high").alias("high"),
-        F.min("low").alias("low"), F.max_by("close", "close_seq").alias("close"),
-        F.sum("volume").alias("volume"),
-    )
-    return g.select(
-        "symbol", F.timestamp_micros("_start_us").alias("window_start"),
-        F.timestamp_micros(F.col("_start_us") + F.col("_size_us")).alias("window_end"),
-        "open", "high", "low", "close", "volume",
-    )
+CANDLE = ("symbol string, window_start timestamp, window_end timestamp, open double, open_seq long, high double, "
+          "low double, close double, close_seq long, volume double")
+
+
+def merge_candle_batch(ticks: DataFrame, store: VersionedTables, size: str = "1m") -> bool:
+    """Merge a batch of ticks into the candles in ``store``; whether any tick was new.
+
+    The table ``candles`` has one row per symbol and window, with the arrival ordinals of its open and
+    close; ``seqs`` tells which ticks it holds.  Copies of a tick share its time, so only the days of the
+    batch's ticks are read, compared and written.  Both tables change as one."""
+    ticks = C.distinct_ticks(ticks.select("seq", "symbol", "price", "volume", "ts"))
+    ticks = ticks.withColumn("part", timewin.utc_date("ts").cast("string"))
+    days = [r["part"] for r in ticks.select("part").distinct().collect()]
+    new = ticks.join(store.read("seqs", "seq long", days), ["seq", "part"], "left_anti").persist()
+    try:
+        touched = [r["part"] for r in new.select("part").distinct().collect()]
+        if touched:
+            order = {"open": ("open_seq", F.min_by, F.min), "close": ("close_seq", F.max_by, F.max)}
+            single = new.select("symbol", timewin.window_start("ts", size).alias("window_start"),
+                                timewin.window_end("ts", size).alias("window_end"), "part", "volume",
+                                *[F.col("price").alias(c) for c in ("open", "high", "low", "close")],
+                                *[F.col("seq").alias(s) for s, _, _ in order.values()])
+            merged = (single.unionByName(store.read("candles", CANDLE, touched))
+                      .groupBy("symbol", "window_start", "window_end", "part").agg(
+                          F.max("high").alias("high"), F.min("low").alias("low"), F.sum("volume").alias("volume"),
+                          *[by(c, s).alias(c) for c, (s, by, _) in order.items()],
+                          *[best(s).alias(s) for s, _, best in order.values()]))
+            store.commit({"candles": merged}, {"seqs": new.select("seq", "part")})
+        return bool(touched)
+    finally:
+        new.unpersist()
 
 
 def incremental_candle_merge(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
@@ -150,18 +139,37 @@ def incremental_candle_merge(spark: SparkSession, root: str, table: str | None =
     record time, late ticks included; returns the merged table.
 
     Ticks without a record time are a batch of their own."""
-    table = table or session.run_dir(spark, "incremental_candles")
+    store = VersionedTables(spark, table or session.run_dir(spark, "incremental_candles"))
     ticks = tables.tick_records(spark, root)
     days = [r[0] for r in ticks.select(timewin.utc_date("record_ts").alias("day")).distinct().orderBy("day").collect()]
     for day in days or [None]:
         if day is None:
-            merge_candle_batch(ticks.filter(F.col("record_ts").isNull()), table, "undated")
+            merge_candle_batch(ticks.filter(F.col("record_ts").isNull()), store)
             continue
         # A range of the stored column, so that the scan skips the files of other days.
         start, end = (F.lit(d.isoformat()).cast("timestamp") for d in (day, day + timedelta(days=1)))
-        merge_candle_batch(ticks.filter((F.col("record_ts") >= start) & (F.col("record_ts") < end)),
-                           table, day.isoformat())
-    return read_merged_candles(spark, table)
+        merge_candle_batch(ticks.filter((F.col("record_ts") >= start) & (F.col("record_ts") < end)), store)
+    return store.read("candles", CANDLE).select(*OHLCV)
+
+
+def candle_corrections(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Candles that the live service got wrong because it dropped late ticks: live and corrected values.
+
+    The corrected values overwrite the stored candles, which the service's own are at first; only
+    parts (a size and a day) with a changed candle are written anew."""
+    store = VersionedTables(spark, table or session.run_dir(spark, "candle_corrections"))
+    schema = "symbol string, window_size string, window_start timestamp, window_end timestamp, " + ", ".join(
+        f"{c} double" for c in C.CANDLE_COLUMNS[4:])
+    part = F.concat_ws("-", "window_size", timewin.utc_date("window_start").cast("string")).alias("part")
+    ticks = _ticks(spark, root)
+    if not store.version:
+        live, _ = C.candles_dropping_late(ticks)
+        store.commit({"candles": live.select("*", part)})
+    path = session.run_dir(spark, "late_candles")
+    C.late_corrections(ticks).write.parquet(path)
+    wrong = spark.read.parquet(path)
+    store.upsert("candles", wrong.select(*C.CANDLE_COLUMNS, part), ["symbol", "window_size", "window_start"], schema)
+    return wrong
 
 
 # Reference SQL (DuckDB, tables as views) ---------------------------------------------------
@@ -258,3 +266,16 @@ WATCHLIST_CANDLES_SQL = MULTI_RESOLUTION_CANDLES_SQL.replace(
     "SELECT DISTINCT ON (seq) * FROM tick_records)",
     "SELECT DISTINCT ON (seq) * FROM tick_records "
     "WHERE symbol IN (SELECT symbol FROM instruments WHERE subscribed))", 1)
+
+# Windows with late ticks: values over all ticks and over those that were in time.
+CANDLE_CORRECTIONS_SQL = """WITH d AS (SELECT DISTINCT seq, symbol, price, volume, epoch_us(ts) AS us FROM tick_records),
+c AS (SELECT *, max(us) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS clock FROM d),
+x AS (SELECT c.*, s.window_size, s.len, us - us % s.len AS start_us, coalesce(clock >= us - us % s.len + s.len, false) AS late
+  FROM c, (VALUES ('1m', 60000000), ('5m', 300000000), ('1h', 3600000000)) s(window_size, len))
+SELECT symbol, window_size, make_timestamp(start_us) AS window_start, make_timestamp(start_us + len) AS window_end,
+  count(*) FILTER (WHERE late) AS late_ticks,
+  arg_min(price, seq) AS open, max(price) AS high, min(price) AS low, arg_max(price, seq) AS close, sum(volume) AS volume,
+  arg_min(price, seq) FILTER (WHERE NOT late) AS live_open, max(price) FILTER (WHERE NOT late) AS live_high,
+  min(price) FILTER (WHERE NOT late) AS live_low, arg_max(price, seq) FILTER (WHERE NOT late) AS live_close,
+  sum(volume) FILTER (WHERE NOT late) AS live_volume
+FROM x GROUP BY symbol, window_size, start_us, len HAVING count(*) FILTER (WHERE late) > 0"""

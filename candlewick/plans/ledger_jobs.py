@@ -50,8 +50,8 @@ def trade_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def lot_summary_by_symbol(spark: SparkSession, root: str) -> DataFrame:
     """Per-symbol paper-trading results from landed signals."""
-    trades, unmatched = L.lots_and_unmatched(_signals(spark, root))
-    return L.lot_summary(trades, unmatched)
+    return L.lot_results(_signals(spark, root)).select(
+        "symbol", "lots_opened", "lots_closed", "lots_open", "unmatched_sells", "realized_pnl")
 
 
 def exactly_once_lot_ledger(spark: SparkSession, root: str) -> DataFrame:

@@ -33,6 +33,12 @@ def read_written(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to the new folder ``path`` and read back, for steps that read it several times."""
+    df.write.parquet(path)
+    return read_written(df, path)
+
+
 def append_new(df: DataFrame, path: str, keys: Sequence[str],
                partition_by: Sequence[str] = ()) -> None:
     """Append rows of ``df`` whose ``keys`` are not yet in the Parquet table at ``path``."""
@@ -40,6 +46,8 @@ def append_new(df: DataFrame, path: str, keys: Sequence[str],
     out = df
     if table_exists(spark, path):
         existing = spark.read.schema(df.schema).parquet(path).select(*partition_by, *keys)
+        for column in partition_by:  # only parts that the rows fall in can hold them already
+            existing = existing.where(F.col(column).isin([r[0] for r in df.select(column).distinct().collect()]))
         out = df.join(existing, on=[*partition_by, *keys], how="left_anti")
     w = out.write.mode("append")
     if partition_by:

@@ -134,7 +134,6 @@ def test_matching_agrees_with_a_stack_across_buckets(spark):
 
 def test_lot_summary(spark):
     s = signals(spark, [("SELL", 90), ("BUY", 100), ("SELL", 120), ("BUY", 5)])
-    trades, lonely = L.lots_and_unmatched(s)
-    (row,) = L.lot_summary(trades, lonely).collect()
+    (row,) = L.lot_results(s).collect()
     assert (row.lots_opened, row.lots_closed, row.lots_open, row.unmatched_sells, row.realized_pnl) == (
         2, 1, 1, 1, D("200.00"))
