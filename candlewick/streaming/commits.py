@@ -99,7 +99,7 @@ def run_after(spark: SparkSession, source: str, table: str, schema: str, out: st
     Its commits are taken in order, each once, whatever order their files are found in.  The
     other stream may still be running; it must have started a first time."""
     def follow(entries: DataFrame, batch: int, log: CommitLog) -> None:
-        upto = max(entries.agg(F.max("batch")).first()[0] or -1, log.upto)
+        upto = entries.agg(F.greatest(F.max("batch"), F.lit(log.upto))).first()[0]
         step(read_committed(spark, source, table, schema, log.upto, upto), batch, log, upto)
 
     entries = spark.readStream.schema(COMMIT).parquet(f"{source}/commits")

@@ -231,3 +231,10 @@ def test_live_chain_over_several_files_with_a_stop_in_every_stage(spark, tmp_pat
     assert {r["window_size"] for r in commits.read_committed(spark, f"{out}/candles", "late_ticks").collect()} >= {"1m", "5m"}
     # States of earlier batches are gone, but for one left by each run that was stopped.
     assert len(list((tmp_path / "job" / "candles" / "state" / "open").iterdir())) <= 4
+
+
+def test_live_chain_over_a_single_file(spark, data_dir, tmp_path):
+    ticks = [r.asDict() for r in tables.tick_records(spark, str(data_dir / "sf0.001")).collect()]
+    got = stream_jobs.live_trading_chain(spark, str(data_dir / "sf0.001"), str(tmp_path / "job"), trigger="1 second")
+    want = _model_ledger(ticks)
+    assert want and sorted(tuple(r) for r in got.collect()) == sorted(map(tuple, want))
