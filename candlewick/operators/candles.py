@@ -211,6 +211,14 @@ def late_corrections(ticks: DataFrame, sizes: Sequence[str] = DEFAULT_SIZES, tim
         *CANDLE_COLUMNS[4:], *[f"live_{c}" for c in CANDLE_COLUMNS[4:]])
 
 
+def live_and_final_closes(ticks: DataFrame, sizes: Sequence[str] = DEFAULT_SIZES) -> DataFrame:
+    """Per symbol and window the close over all ticks (``corrected``) and over those in time (``live``)."""
+    tagged = tag_late(ticks, sizes)
+    in_time = [F.when(~F.col("late"), F.col(c)) for c in ("price", "seq")]
+    return tagged.groupBy("symbol", "window_size", "window_end").agg(
+        F.max_by("price", "seq").alias("corrected"), F.max_by(*in_time).alias("live"))
+
+
 def late_report(ticks: DataFrame, sizes: Sequence[str] = DEFAULT_SIZES, time_col: str = "ts",
                 order_col: str = "seq", rows_per_bucket: int = scan.ROWS_PER_BUCKET) -> DataFrame:
     """Per symbol and size: ticks seen and ticks a zero-grace candle job would drop as late."""

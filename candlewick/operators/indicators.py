@@ -142,7 +142,11 @@ def weighed(short_sum: str, long_sum: str, short: int, long: int) -> tuple:
 def signal_summary(candles: DataFrame, short: int = 20, long: int = 50,
                    warmup: str = "compat") -> DataFrame:
     """Per series: bars seen, BUY and SELL counts and the time of the first signal."""
-    sig = crossover_signals(candles, short, long, warmup)
+    return summarised(candles, crossover_signals(candles, short, long, warmup))
+
+
+def summarised(candles: DataFrame, sig: DataFrame) -> DataFrame:
+    """The summary of any signals ``sig`` found on ``candles``."""
     counts = sig.groupBy(*SERIES).agg(
         F.count(F.when(F.col("signal_type") == "BUY", True)).alias("buys"),
         F.count(F.when(F.col("signal_type") == "SELL", True)).alias("sells"),
@@ -164,13 +168,14 @@ EMA_SIGNAL_SCHEMA = T.StructType([
 ])
 
 
-def _ema_series(short: int, long: int):
+def _ema_series(short: int, long: int, tolerance: float):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("window_end", kind="stable")
         close = pdf["close"].astype("float64")
         es = close.ewm(alpha=2.0 / (short + 1), adjust=False).mean()
         el = close.ewm(alpha=2.0 / (long + 1), adjust=False).mean()
-        d = (es > el).astype(int) - (es < el).astype(int)
+        apart = (es - el).abs() >= tolerance * close
+        d = (apart & (es > el)).astype(int) - (apart & (es < el)).astype(int)
         dp = d.shift(1)
         n = pd.Series(range(1, len(pdf) + 1), index=pdf.index)
         buy = (n >= long) & (dp < 0) & (d > 0)
@@ -185,11 +190,13 @@ def _ema_series(short: int, long: int):
     return run
 
 
-def ema_crossover_signals(candles: DataFrame, short: int = 20, long: int = 50) -> DataFrame:
+def ema_crossover_signals(candles: DataFrame, short: int = 20, long: int = 50,
+                          tolerance: float = 0.0) -> DataFrame:
     """Crossovers of exponential moving averages ``E(n) = a*close + (1-a)*E(n-1)``,
-    ``a = 2/(p+1)``, seeded with the first close, from bar ``long`` on.
+    ``a = 2/(p+1)``, seeded with the first close, from bar ``long`` on.  Averages that differ by less than
+    ``tolerance`` times the close count as equal.
 
     The recurrence runs per series in a grouped pandas function (Arrow batches); a series is
     bounded by its time span, and only the three columns it needs are shipped to Python."""
     slim = candles.select(*SERIES, "window_end", "close")
-    return slim.groupBy(*SERIES).applyInPandas(_ema_series(short, long), EMA_SIGNAL_SCHEMA)
+    return slim.groupBy(*SERIES).applyInPandas(_ema_series(short, long, tolerance), EMA_SIGNAL_SCHEMA)

@@ -1,5 +1,6 @@
 """Backtests, stored candles and the event store on rows that the tests make up."""
 
+import json
 import random
 from datetime import datetime, timedelta, timezone
 from decimal import ROUND_HALF_UP, Decimal
@@ -8,7 +9,8 @@ from pathlib import Path
 import pytest
 
 from candlewick import schemas
-from candlewick.plans import candle_jobs, report_jobs
+from candlewick.operators import portfolio
+from candlewick.plans import candle_jobs, report_jobs, signal_jobs, stream_jobs
 from candlewick.sources import events, sinks
 from candlewick.sources.versions import VersionedTables
 
@@ -73,6 +75,88 @@ def test_backtest_equals_one_stack_per_pair_and_symbol(spark, landed, monkeypatc
     assert scans == [1]  # signals of all pairs come from one scan
 
 
+def closing(number, lot, at, close, **other):
+    payload = {"id": lot, "symbol": "A", "quantity": 10, "openPrice": 10, "closePrice": close, "status": "CLOSED",
+               "createdAt": "2026-03-02T15:00:00Z", **other}
+    return number, "TRADE_CLOSED", json.dumps(payload), False, T0 + timedelta(minutes=at)
+
+
+@pytest.mark.parametrize("size", [2, 5, 1 << 20])
+def test_drawdowns_equal_one_walk_over_all_closes(spark, size):
+    draw = random.Random(size)
+    rows = [closing(n + 1, n, n // 2, 10 + draw.choice([-2, -1, 0, 1.5, 2, 2.5])) for n in range(60)]
+    rows += [closing(99, 3, 1, 99), (100, "", "[]", False, T0)]
+    total = peak = 0
+    runs, below = [], None
+    for n, row in enumerate(rows[:60]):
+        total += (json.loads(row[2])["closePrice"] - 10) * 10
+        if total < peak:
+            below = below or [row[4], 0, peak, total, row[4], None]
+            below[1] += 1
+            if total < below[3]:
+                below[3:5] = total, row[4]
+        else:
+            peak = total
+            if below:
+                runs.append([*below[:5], row[4]])
+            below = None
+    runs += [below] if below else []
+    table = spark.createDataFrame(rows, schemas.OUTBOX_ROWS)
+    got = portfolio.drawdowns(portfolio.closes_from_changes(table), rows_per_bucket=size).orderBy("number").collect()
+    utc = [[v.replace(tzinfo=timezone.utc) if isinstance(v, datetime) else v for v in r] for r in got]
+    assert [[r[0], r[1], r[2], float(r[3]), float(r[4]), r[5], float(r[6]), r[7]] for r in utc] == [
+        [k, r[0], r[1], r[2], r[3], r[4], r[2] - r[3], r[5]] for k, r in enumerate(runs, 1)] and len(runs) > 1
+
+
+def test_price_ranges_equal_a_search_of_all_ticks(spark):
+    draw = random.Random(2)
+    ticks = [(n, "AB"[n % 2], float(draw.randrange(0, 30)), T0 + timedelta(seconds=draw.choice([60, 1, 0.5]) * draw.randrange(12_000)))
+             for n in range(3000)]
+    spans = [(n, draw.choice("ABC"), T0 + timedelta(seconds=60 * draw.randrange(9_000) if n % 3 else draw.randrange(500_000) / 7)) for n in range(150)]
+    spans = [(*s, s[2] + timedelta(seconds=draw.choice([-5, 0, 1, 60, 100, 3600, 40_000, 86_400]))) for s in spans]
+    got = portfolio.price_ranges(spark.createDataFrame(spans, "id long, symbol string, a timestamp, b timestamp"),
+                                 spark.createDataFrame(ticks, "seq long, symbol string, price double, ts timestamp"), "a", "b").collect()
+    assert len(got) == 150
+    for r in got:
+        _, symbol, a, b = spans[r.id]
+        own = [(p, t) for _, s, p, t in ticks if s == symbol and p > 0 and a <= t <= b]
+        low, high = (min(own), min((-p, t) for p, t in own)) if own else ((None, None), (None, None))
+        want = (low[0], low[1], None if high[0] is None else -high[0], high[1])
+        assert tuple(v.replace(tzinfo=timezone.utc) if isinstance(v, datetime) else v for v in r[4:]) == want
+
+
+def test_signals_with_history_and_corrections(spark, landed):
+    import math
+    bars = [(n, T0, "A", "1m", T0 + timedelta(minutes=n - 60), T0 + timedelta(minutes=n - 59), *[100.0 - n] * 4, 1.0) for n in range(62)]
+    ticks = [tick(n + 1, n, round(60 + 9 * math.sin(n / 9), 2)) for n in range(130)]
+    ticks += [(500 + n, 0, T0, "A", 1000.0, 1.0, T0 + timedelta(minutes=70, seconds=n)) for n in (1, 2)]  # late
+    root = landed(bars=bars, tick_records=ticks)
+    seeded = signal_jobs.history_seeded_signals(spark, root).orderBy("ts").collect()
+    plain = {r.ts for r in signal_jobs.signals_from_ticks(spark, root).where("window_size = '1m'").collect()}
+    first = [r for r in seeded if r.window_size == "1m"][0]
+    assert first.ts < min(plain) and 0 < first.history_bars < 50 and first.signal_type == "BUY"
+    assert all(r.history_bars == max(0, 50 - 1 - (r.ts.replace(tzinfo=timezone.utc) - T0) // timedelta(minutes=1) + 1) for r in seeded)
+    fixed = signal_jobs.signal_corrections(spark, root).collect()
+    assert fixed and all((r.live_type, r.live_price) != (r.corrected_type, r.corrected_price) for r in fixed)
+    ema = signal_jobs.ema_signal_summary(spark, landed_flat(spark, root)).collect()
+    assert [(r.bars, r.buys, r.sells, r.first_signal_ts) for r in ema] == [(80, 0, 0, None)]
+
+
+def landed_flat(spark, root):
+    """A flat series beside the tables of ``root``."""
+    rows = [(n, T0, "A", "1m", T0 + timedelta(minutes=n), T0 + timedelta(minutes=n + 1), *[100.1] * 4, 1.0) for n in range(80)]
+    spark.createDataFrame(rows, schemas.BARS).write.parquet(f"{root}/flat/bars.parquet")
+    return f"{root}/flat"
+
+
+def test_stream_and_batch_candles_agree_for_any_cut(spark, landed):
+    ticks = [tick(n + 1, n - (9 if n % 31 == 0 else 0), n % 17 + 1) for n in range(100)]
+    root = landed(tick_records=ticks)
+    rows = stream_jobs.stream_equals_batch_candles(spark, root, files=4).collect()
+    assert {r.window_size for r in rows} == {"1m", "5m", "1h"}
+    assert all(r[2] == r[3] > 0 and tuple(r[4:]) == (0, 0, 0) for r in rows)
+
+
 def files(path):
     return {str(p) for p in Path(path).rglob("*.parquet")}
 
