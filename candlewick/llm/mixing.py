@@ -2,8 +2,8 @@
 
 A source's share of the mixture is a number of words.  Every document first gets the whole
 copies that are certain; the rest of the share is a fixed-size sample.  For it, documents are
-ranked by their random odds divided by the odds of their inclusion probability, and taken in
-that order until the words are spent.
+ranked by their random odds divided by the odds of their inclusion probability, which grows with
+their size, and taken in that order until the words are spent.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ def word_count(text_col: str) -> Column:
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], most: int,
                    source_col: str = "source") -> DataFrame:
-    """Per source: ``source_size`` and ``target``, both in words.
+    """Per source: ``source_size`` and ``target``, both in words, and the ``_mean`` size of its documents.
 
     Sources in code point order, null last, take the ``weights`` in turn and share the words
     of all sources.  A target stops at ``most`` times its source's size; what is above goes to
@@ -40,19 +40,21 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], most: int,
     turn = ((F.row_number().over(by_name) - 1) % len(weights)).cast("int")
     level = ((F.sum("source_size").over(everything) - F.coalesce(F.sum("_full").over(before), F.lit(0)))
              / F.sum("_weight").over(onward))
-    return (sizes.groupBy(source_col).agg(F.sum("size").alias("source_size"))
+    return (sizes.groupBy(source_col).agg(F.sum("size").alias("source_size"), F.avg("size").alias("_mean"))
             .withColumn("_weight", F.element_at(F.array(*[F.lit(float(w)) for w in weights]), turn + 1))
             .withColumn("_full", F.col("source_size") * most)
             .withColumn("_level", level)
             .withColumn("target", F.least(F.col("_full").cast("double"),
                                           F.max("_level").over(everything) * F.col("_weight")))
-            .select(source_col, "source_size", "target"))
+            .select(source_col, "source_size", "target", "_mean"))
 
 
 def _rank(id_col: str, seed: int) -> Column:
     """Random odds over inclusion odds; small ranks are taken first."""
     u = (F.xxhash64(F.col(id_col), F.lit(seed)).bitwiseAND((1 << 52) - 1) + 0.5) / float(1 << 52)
-    share = F.col("_share")
+    # In proportion to size; small documents, even empty ones, keep a chance.
+    by_size = F.greatest(F.coalesce(F.try_divide("size", "_mean"), F.lit(1.0)), F.lit(0.1))
+    share = F.least(F.col("_share") * by_size, F.lit(0.999))
     return (u / (1 - u)) * ((1 - share) / share)
 
 
@@ -124,8 +126,8 @@ def _in_sample(id_col: str) -> Column:
 
 def apply_plan(docs: DataFrame, plan: DataFrame, seed: int = 17, id_col: str = "doc_id",
                source_col: str = "source") -> DataFrame:
-    """``docs`` with ``source_size``, ``target`` and ``copies``: how often the mixture takes
-    the document, 0 included.  Rows that share an id and a source are taken alike.  Input
+    """``docs``, which have their ``size``, with ``source_size``, ``target`` and ``copies``: how often the mixture
+    takes the document, 0 included.  Rows that share an id, a source and a size are taken alike.  Input
     columns named like a result column are replaced."""
     columns = without(docs, *PLAN_COLUMNS).columns
     rows = _with_source(without(docs, *PLAN_COLUMNS), plan, source_col)
@@ -147,11 +149,11 @@ def mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most: int = 3, se
         id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """The mixture: each row of ``docs`` as many times as the plan takes it.
 
-    Null and empty texts have no words; they are as likely as others of their source.  Null
+    Null and empty texts have no words and are a tenth as likely as documents of their source's mean size.  Null
     is a source of its own.  An empty table gives an empty mixture."""
     sizes = document_sizes(docs, id_col, text_col, source_col)
     plan = mixture_plan(sizes, weights, most, seed, id_col, source_col)
-    taken = apply_plan(docs.select(id_col, source_col, F.struct("*").alias("_row")), plan, seed,
-                       id_col, source_col)
+    taken = apply_plan(docs.select(id_col, source_col, word_count(text_col).alias("size"), F.struct("*").alias("_row")),
+                       plan, seed, id_col, source_col)
     return (taken.where("copies > 0")
             .select("_row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("_row.*"))

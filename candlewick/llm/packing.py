@@ -217,26 +217,25 @@ def pack(pieces: DataFrame, window: int = 4096, length_col: str = "length") -> D
     like a result column are replaced.
     """
     spark = pieces.sparkSession
-    own = saved(without(pieces, "sequence_id", "offset")
-                .withColumn("_part", F.spark_partition_id())
-                .withColumn("_row", F.monotonically_increasing_id()), "packing-pieces")
-    columns = [c for c in own.columns if c not in ("_part", "_row")]
-    counts = saved(own.groupBy(length_col, "_part").count(), "packing-counts")
-    total = {r[0]: r[1] for r in counts.groupBy(length_col).agg(F.sum("count")).collect()}
+    own = saved(without(pieces, "sequence_id", "offset").select(
+        F.struct("*").alias("piece"), F.col(length_col).alias("size"), F.spark_partition_id().alias("part"),
+        F.monotonically_increasing_id().alias("row")), "packing-pieces")
+    counts = saved(own.groupBy("size", "part").count(), "packing-counts")
+    total = {r[0]: r[1] for r in counts.groupBy("size").agg(F.sum("count")).collect()}
     runs = spark.createDataFrame(
         best_fit_decreasing(total, window) or [(0,) * 6],
-        "_length int, _first long, _last long, _window long, _each long, _offset long")
-
-    before = Window.partitionBy(length_col).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    base = counts.select(length_col, "_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_base"))
-    inside = Window.partitionBy(length_col, "_part").orderBy("_row")
-    ranked = (own.withColumn("_rank", F.row_number().over(inside) - 1)
-              .join(base, [length_col, "_part"]).withColumn("_rank", F.col("_rank") + F.col("_base")))
-    place = F.col("_rank") - F.col("_first")
-    return (ranked.join(F.broadcast(runs), (F.col(length_col) == F.col("_length"))
-                        & F.col("_rank").between(F.col("_first"), F.col("_last")))
-            .select(*columns, (F.col("_window") + F.floor(place / F.col("_each"))).alias("sequence_id"),
-                    (F.col("_offset") + place % F.col("_each") * F.col(length_col)).alias("offset")))
+        "length long, first long, last long, window long, each long, room long")
+
+    before = Window.partitionBy("size").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    base = counts.select("size", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("base"))
+    inside = Window.partitionBy("size", "part").orderBy("row")
+    ranked = (own.withColumn("rank", F.row_number().over(inside) - 1)
+              .join(base, ["size", "part"]).withColumn("rank", F.col("rank") + F.col("base")))
+    place = F.col("rank") - F.col("first")
+    return (ranked.join(F.broadcast(runs), (F.col("size") == F.col("length"))
+                        & F.col("rank").between(F.col("first"), F.col("last")))
+            .select("piece.*", (F.col("window") + F.floor(place / F.col("each"))).alias("sequence_id"),
+                    (F.col("room") + place % F.col("each") * F.col("size")).alias("offset")))
 
 
 def sequences(placed: DataFrame, window: int = 4096, pad_id: int = 0) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.llm.hashing import distinct, mixed, shingle_hashes, slices, word_hashes
-from candlewick.llm.store import text_of
+from candlewick.llm.store import saved, text_of, without
 
 SHORT = 128  # words; the characters' say fades out towards this length
 BITS = 64
@@ -118,3 +118,18 @@ def near_fingerprints(queries: DataFrame, prints: DataFrame, radius: int = 3, bl
     return (keyed(queries, "query").join(keyed(prints, "found"), ["_table", "_key"])
             .where((F.col("query") != F.col("found")) & (apart <= radius) & (F.col("_table") == first))
             .select("query", "found", apart.alias("distance")))
+
+
+def neighbours(queries: DataFrame, prints: DataFrame, id_col: str = "doc_id", radius: int = 3,
+               name: str = "fingerprint") -> DataFrame:
+    """``queries`` with ``near_ids``: the least id of every other fingerprint of ``prints`` within ``radius`` bits,
+    in ascending order.  Rows with an equal fingerprint are no neighbours but copies.
+
+    Queries with equal fingerprints are one search.  An input column ``near_ids`` is replaced."""
+    wanted = saved(queries.select(name).distinct(), "fingerprint-queries")
+    named = prints.groupBy(F.col(name).alias("found")).agg(F.min(id_col).alias("id"))
+    near = (near_fingerprints(wanted, prints, radius, name=name).join(named, "found").groupBy(F.col("query").alias(name))
+            .agg(F.array_sort(F.collect_list("id")).alias("near_ids")))
+    none = F.array().cast(near.schema["near_ids"].dataType)
+    own = without(queries, "near_ids")
+    return own.join(near, name, "left").select(*[own[c] for c in own.columns], F.coalesce("near_ids", none).alias("near_ids"))

@@ -190,6 +190,18 @@ def test_fingerprints(spark, docs):
     near = {(r.query, r.found, r.distance) for r in simhash.near_fingerprints(table, table).collect()}
     assert near == {(f"{a:016x}", f"{b:016x}", (a ^ b).bit_count()) for a in values for b in values
                     if 0 < (a ^ b).bit_count() <= 3}
+    rows = spark.createDataFrame([(i, f"{v:016x}", "kept") for i, v in enumerate([*values, values[0]])], "doc_id long, fingerprint string, found string")
+    for r in simhash.neighbours(rows.where("doc_id % 3 = 0"), rows).collect():
+        own = values[r.doc_id % len(values)]
+        assert r.near_ids == [i for i, v in enumerate(values) if 0 < (v ^ own).bit_count() <= 3] and r.found == "kept"
+
+
+def test_larger_documents_are_likelier_to_be_sampled(spark):
+    rows = [(i, 10 if i % 2 else 30, "ab"[i % 4 // 2]) for i in range(4000)]
+    sizes = spark.createDataFrame(rows, "doc_id long, size long, source string")
+    got = mixing.apply_plan(sizes, mixing.mixture_plan(sizes, weights=(1, 3))).where("source = 'a'")
+    taken = {r.size: r["n"] for r in got.where("copies = 1").groupBy("size").agg(F.count("*").alias("n")).collect()}
+    assert abs(taken[10] * 10 + taken[30] * 30 - 20_000) <= 30 and 2 < taken[30] / taken[10] < 5
 
 
 def test_archives(spark, tmp_path):
