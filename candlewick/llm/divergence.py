@@ -166,7 +166,8 @@ def source_divergence(docs: DataFrame, lang_col: str = "lang", source_col: str =
         "place", F.row_number().over(in_lang) - 1), "divergence-sources")
 
     by_digest = saved(_kept(counts, places, ["lang", "digest"], least), "divergence-digests")
-    names = saved(counts.select("lang", "digest", "term").join(by_digest.select("lang", "digest"), ["lang", "digest"], "left_semi")
+    kept = by_digest.select("lang", "digest").hint("shuffle_hash")
+    names = saved(counts.select("lang", "digest", "term").distinct().join(kept, ["lang", "digest"], "left_semi")
                   .groupBy("lang", "digest").agg(F.min("term").alias("first"), F.max("term").alias("last")),
                   "divergence-names")
     shared = names.where("first != last").select("lang", "digest")
