@@ -29,6 +29,8 @@ def slices(batches: Iterable[pa.RecordBatch], text: int, most: int = 8 << 20) ->
         first = np.flatnonzero(np.diff(size // most, prepend=-1)) if len(size) else []
         for a, b in zip(first, [*first[1:], len(size)]):
             yield batch.slice(a, b - a)
+    # The worker waits for its next task with what it holds now.
+    pa.default_memory_pool().release_unused()
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
