@@ -20,6 +20,7 @@ from candlewick.sources import tables
 from candlewick.streaming import candles as SC
 from candlewick.streaming import common
 from candlewick.streaming import feed as SF
+from candlewick.streaming import ledger_days
 from candlewick.streaming import lots as SL
 from candlewick.streaming import relay as SR
 from candlewick.streaming import signals as SS
@@ -150,3 +151,14 @@ def live_trading_chain(spark: SparkSession, root: str, out: str | None = None, m
         for query in running:
             query.stop()
     return SL.read_ledger(spark, lots).select(*TRADE_COLUMNS)
+
+
+def ledger_commit_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The lot ledger kept in daily commits, and what a reader found after each: changes, lots, realized P&L and
+    how many stored lots disagree with the changes.
+
+    Running again with the same ``out`` commits only days that are new."""
+    out = out or session.run_dir(spark, "ledger_commit_history")
+    ledger_days.commit_days(tables.signal_records(spark, root), out)
+    return ledger_days.read_accounts(spark, out).select(
+        "day", "changes", "lots", "open_lots", "realized_pnl", "mismatched_lots")
