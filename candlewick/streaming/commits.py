@@ -30,6 +30,7 @@ class CommitLog:
         self.spark, self.out = spark, out
         self.batch, self.upto = last_commit(spark, out)
         self._states: list[str] = []  # of the last commit, if this run made it
+        self._steps: list[str] = []  # of the batch in work
 
     def state(self, name: str) -> DataFrame | None:
         """The state table that the last commit left, if there was one."""
@@ -38,6 +39,12 @@ class CommitLog:
     def _state_path(self, name: str, batch: int) -> str:
         return f"{self.out}/state/{name}/batch={batch}"
 
+    def step(self, name: str, rows: DataFrame, batch: int) -> DataFrame:
+        """``rows`` as a table of their own until the batch is committed, for what several results are made from."""
+        sinks.write_state(rows, f"{self.out}/steps/{name}", batch)
+        self._steps.append(f"{self.out}/steps/{name}/batch={batch}")
+        return self.spark.read.schema(rows.schema).parquet(self._steps[-1])
+
     def commit(self, batch: int, tables: Mapping[str, DataFrame], states: Mapping[str, DataFrame] = {},
                upto: int = -1) -> None:
         """Write a batch's rows and its state, then the entry that makes them count.
@@ -49,7 +56,8 @@ class CommitLog:
         for name, rows in states.items():
             sinks.write_state(rows, f"{self.out}/state/{name}", batch)
         self._enter(batch, upto)
-        outdated, self._states = self._states, [self._state_path(name, batch) for name in states]
+        outdated, self._steps = self._states + self._steps, []
+        self._states = [self._state_path(name, batch) for name in states]
         for path in outdated:
             folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
             folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)

@@ -36,7 +36,7 @@ def ledger_batch(batch: DataFrame, batch_id: int, log: commits.CommitLog, upto:
     stack, counters = log.state("stack"), log.state("counters")
     signals = batch.select("seq", "symbol", "window_size", "signal_type", "execute_price", "ts")
 
-    m = L.levels(signals, "seq", scan.ROWS_PER_BUCKET).persist()
+    m = log.step("levels", L.levels(signals, "seq", scan.ROWS_PER_BUCKET), batch_id)
     opens = m.filter(~F.col("_sell"))
     closed_in_batch = F.col("next").isNotNull() & F.col("next._sell")
     open_price = numbers.money("execute_price")
@@ -122,7 +122,6 @@ def ledger_batch(batch: DataFrame, batch_id: int, log: commits.CommitLog, upto:
     # A lot opens once and closes once, so this names a change among those of all symbols.
     changes = changes.withColumn("change_id", F.concat_ws(":", "symbol", F.col("id").cast("string"), "event_type"))
     log.commit(batch_id, {"changes": changes.select(*[c.split()[0] for c in CHANGES.split(", ")])}, {"stack": new_stack, "counters": new_counters}, upto)
-    m.unpersist()
 
 
 def stream_lot_ledger(signals: DataFrame, out: str, checkpoint: str, quantity: int = 10,
