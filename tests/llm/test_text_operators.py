@@ -225,3 +225,18 @@ def test_archives(spark, tmp_path):
         "http://a b/": "revisit", "dns:a": "resource", "http://c/": "response", "http://d/": "response"}
     assert got["http://a b/"].refers_to_id == got["http://c/"].record_id and all(r.intact for r in got.values())
     assert got["http://c/"].payload_bytes == 5 and got["http://d/"].payload_bytes == 0
+
+
+def test_components_of_chains_stars_and_pairs(spark):
+    draw = random.Random(8)
+    chain = [(n, n + 1) for n in range(100, 160)]
+    star = [(500, n) for n in range(501, 700)] + [(n, 450) for n in range(690, 720)]
+    pairs = [(draw.randrange(1000, 1100), draw.randrange(1000, 1100)) for _ in range(70)]
+    links = [(a, b) if draw.random() < 0.5 else (b, a) for a, b in chain + star + [p for p in pairs if p[0] != p[1]]]
+    root = {n: n for link in links for n in link}
+    for _ in root:
+        for a, b in links:
+            root[a] = root[b] = min(root[a], root[b])
+    got = near_dup.components(spark.createDataFrame(links + links[:9], "a long, b long")).collect()
+    assert sorted(tuple(r) for r in got) == sorted(root.items())
+    assert near_dup.components(spark.createDataFrame([], "a long, b long")).count() == 0
