@@ -4,7 +4,8 @@ Documents are sets of word shingles.  Those with equal sets are one node.  Nodes
 a band of MinHash values are candidates; their values are compared step by step, and a pair is
 dropped as soon as its similarity is unlikely to reach the threshold.  What the others connect is
 verified on the full shingle sets.  Groups of any size are worked in blocks of bounded size, and
-each block gives a row or two per member, never one per pair.
+each block gives a row or two per member, never one per pair.  Candidates only need to be connected,
+so a node that is found leaves the search; exact link counts take every pair of a group.
 """
 
 from __future__ import annotations
@@ -23,7 +24,11 @@ from candlewick.llm.store import saved, text_of
 HASHES = 96
 BAND = 4  # a band of four 16-bit values is one 64-bit number
 STEP = 16  # values compared before each decision
-BLOCK = 512  # members of a group that meet in one block
+BUCKET = 1 << 16  # nodes of a band's bucket that one block holds
+SEARCHED = 64  # larger blocks are searched from node to node instead of pair by pair
+BLOCK = 4096  # candidates of a group that one block holds
+CONTENT = 1 << 21  # shingles that one block holds, unless one set is larger
+TILE = 512  # sets whose intersections are counted at once
 _SEEDS = mixed(np.arange(1, HASHES + 1)).astype(np.uint32) | np.uint32(1)
 
 
@@ -105,7 +110,7 @@ def _candidates(nodes: DataFrame, threshold: float, tolerance: float) -> DataFra
     full = nodes.where("shingles > 0").select("node", "signature")
     keys = full.mapInArrow(banded, f"node {kind}, key long")
     shared = saved(keys.groupBy("key").count().where("count > 1"), "near-buckets")
-    own, blocks = F.pmod(F.xxhash64("node"), F.col("blocks")), F.ceil(F.col("count") / BLOCK)
+    own, blocks = F.pmod(F.xxhash64("node"), F.col("blocks")), F.ceil(F.col("count") / BUCKET)
     members = (keys.join(shared, "key").withColumn("blocks", blocks).withColumn("own", own)
                .join(full, "node")
                .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
@@ -143,13 +148,47 @@ def _connected(count: int, one: np.ndarray, two: np.ndarray) -> np.ndarray:
         np.minimum.at(first, two, least)
 
 
+def _similar(value: np.ndarray, values: np.ndarray, least: list[int]) -> np.ndarray:
+    """The rows of ``values`` that survive the comparison with ``value``."""
+    rows, matches = np.arange(len(values)), np.zeros(len(values), np.int64)
+    for step, enough in enumerate(least):
+        part = slice(step * STEP, (step + 1) * STEP)
+        matches += np.count_nonzero((values[:, part] if step == 0 else values[rows, part]) == value[part], axis=1)
+        rows, matches = rows[matches >= enough], matches[matches >= enough]
+    return rows
+
+
+def _searched(values: np.ndarray, least: list[int]) -> np.ndarray:
+    """The first row that each row is connected to, found from neighbour to neighbour.
+
+    Rows leave the search when they are found, so near copies take a few passes, not one per pair."""
+    first, left = np.arange(len(values)), np.arange(len(values))
+    open_values = values
+    while len(left):
+        start, queue = left[0], [left[0]]
+        left, open_values = left[1:], open_values[1:]
+        while queue and len(left):
+            near = _similar(values[queue.pop()], open_values, least)
+            if len(near):
+                first[left[near]] = start
+                queue.extend(left[near])
+                stay = np.ones(len(left), bool)
+                stay[near] = False
+                left, open_values = left[stay], open_values[stay]
+    return first
+
+
 def _pairs(rows: pa.Table, group: np.ndarray, least: list[int]) -> Iterator[pa.RecordBatch]:
     """Links between the members of each group of sorted rows that survive the comparison."""
-    values, found = _matrix(rows["signature"], np.uint16), []
-    own, node = rows["own"].to_numpy(), rows["node"]
-    across = group[1] != group[2]
-    for apart in range(1, len(values)):
-        one = np.flatnonzero((group[:, apart:] == group[:, :-apart]).all(axis=0))
+    values, node, own = _matrix(rows["signature"], np.uint16), rows["node"], rows["own"].to_numpy()
+    starts = np.flatnonzero(np.r_[True, (group[:, 1:] != group[:, :-1]).any(axis=0)])
+    sizes = np.diff(np.r_[starts, len(values)])
+    first = np.arange(len(values))
+    for a, size in zip(starts[sizes > SEARCHED], sizes[sizes > SEARCHED]):
+        first[a:a + size] = a + _searched(values[a:a + size], least)
+    few, across, found = np.repeat(sizes <= SEARCHED, sizes), group[1] != group[2], []
+    for apart in range(1, min(SEARCHED, len(values))):
+        one = np.flatnonzero((group[:, apart:] == group[:, :-apart]).all(axis=0) & few[apart:])
         if not len(one):
             break
         # Two blocks meet to compare across; within a block its own group does.
@@ -161,38 +200,81 @@ def _pairs(rows: pa.Table, group: np.ndarray, least: list[int]) -> Iterator[pa.R
             one, matches = one[matches >= enough], matches[matches >= enough]
         found.append((one, one + apart))
     if found:
-        first = _connected(len(values), *(np.concatenate(x) for x in zip(*found)))
-        linked = np.flatnonzero(first != np.arange(len(first)))
-        yield pa.RecordBatch.from_arrays(
-            [node.take(pa.array(i)).combine_chunks() for i in (linked, first[linked])], ["a", "b"])
-
-
-def _common(sets: list[np.ndarray]) -> np.ndarray:
-    """How many values each two sets share, counted for a bounded number of values at a time."""
-    size = [len(s) for s in sets]
-    _, value = np.unique(np.concatenate(sets), return_inverse=True)
-    order = np.argsort(value, kind="stable")
-    value, owner = value[order], np.repeat(np.arange(len(sets)), size)[order]
-    common = np.zeros((len(sets), len(sets)), np.float32)
-    for first in range(0, int(value[-1]) + 1, 4096):
-        a, b = np.searchsorted(value, [first, first + 4096])
-        holds = np.zeros((len(sets), min(4096, int(value[-1]) + 1 - first)), np.float32)
-        holds[owner[a:b], value[a:b] - first] = 1
-        common += holds @ holds.T
+        first = np.minimum(first, _connected(len(values), *(np.concatenate(x) for x in zip(*found))))
+    linked = np.flatnonzero(first != np.arange(len(first)))
+    yield pa.RecordBatch.from_arrays(
+        [node.take(pa.array(i)).combine_chunks() for i in (linked, first[linked])], ["a", "b"])
+
+
+def _common(one: tuple[np.ndarray, np.ndarray], two: tuple[np.ndarray, np.ndarray], known: int,
+            shape: tuple[int, int]) -> np.ndarray:
+    """How many values each of some sets shares with each of some others; ``shape`` says how many.
+
+    Sets come as ``(row, value)`` with values below ``known``; a bounded number counts at a time."""
+    held = [np.zeros(known, bool) for _ in range(2)]
+    for mark, (_, value) in zip(held, (one, two)):
+        mark[value] = True
+    shared = np.flatnonzero(held[0] & held[1])
+    code = np.full(known, -1)
+    code[shared] = np.arange(len(shared))
+    sides = [(row[code[value] >= 0], code[value][code[value] >= 0]) for row, value in (one, two)]
+    common = np.zeros(shape, np.float32)
+    for low in range(0, len(shared), 4096):
+        holds = [np.zeros((n, min(4096, len(shared) - low)), np.float32) for n in shape]
+        for h, (row, value) in zip(holds, sides):
+            here = (value >= low) & (value < low + 4096)
+            h[row[here], value[here] - low] = 1
+        common += holds[0] @ holds[1].T
     return common
 
 
+def _links(sets: list[np.ndarray], own: np.ndarray, copies: np.ndarray, across: bool,
+           threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """The first set that each set is connected to, and how many documents it is linked to.
+
+    With ``across`` only sets with different ``own`` are compared."""
+    n, length = len(sets), np.array([len(s) for s in sets])
+    row = np.repeat(np.arange(n), length)
+    _, value, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = held[value] > 1  # what one set alone holds is in no intersection
+    row, value, known = row[shared], value[shared], len(held)
+    starts = range(0, n, TILE)
+    tiles = [slice(*np.searchsorted(row, [a, a + TILE])) for a in starts]
+    first, others = np.arange(n), np.zeros(n, np.int64)
+    for i, a in enumerate(starts):
+        for j, b in list(enumerate(starts))[i:]:
+            one, two = slice(a, min(a + TILE, n)), slice(b, min(b + TILE, n))
+            if across and own[one.start] == own[two.stop - 1]:  # sets are sorted by their block
+                continue
+            common = _common((row[tiles[i]] - a, value[tiles[i]]), (row[tiles[j]] - b, value[tiles[j]]), known,
+                             (one.stop - a, two.stop - b))
+            close = common >= threshold * (length[one, None] + length[two] - common) - 1e-6
+            if across:
+                close &= own[one, None] != own[two]
+            if i == j:
+                np.fill_diagonal(close, False)
+            else:
+                others[two] += (copies[one].astype(float) @ close).astype(np.int64)
+            others[one] += (close @ copies[two].astype(float)).astype(np.int64)
+            # Pairs that are connected already add nothing.
+            x, y = np.nonzero(close & (first[one, None] != first[two]))
+            if len(x):
+                first = _connected(n, np.r_[0:n, x + a], np.r_[first, y + b])
+    return first, others
+
+
 def _verified(docs: DataFrame, nodes: DataFrame, candidates: DataFrame, threshold: float,
               size: int) -> DataFrame:
     """Exact links among connected candidates: per ``node`` and block the documents it is linked
     to (``others``), and a link to ``first`` that keeps connected nodes connected."""
     kind = docs.schema["id"].dataType.simpleString()
-    groups = components(candidates)
-    blocks = groups.groupBy("least").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    members = saved(groups.join(blocks, "least").join(nodes.select("node", "copies"), "node")
+    groups = components(candidates).join(nodes.select("node", "copies", "shingles"), "node")
+    blocks = groups.groupBy("least").agg(
+        F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("shingles") / CONTENT)).alias("blocks"))
+    members = saved(groups.join(blocks, "least")
                     .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks"))), "near-members")
-    # A member meets every block of its group, so parts are dealt by the rows that this makes.
-    parts = max(1, (members.agg(F.sum("blocks")).first()[0] or 0) // BLOCK)
+    # A member meets every block of its group, so parts are dealt by the content that this makes.
+    parts = max(1, (members.agg(F.sum(F.col("blocks") * F.col("shingles"))).first()[0] or 0) // (CONTENT // 16))
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1):
@@ -210,20 +292,15 @@ def _verified(docs: DataFrame, nodes: DataFrame, candidates: DataFrame, threshol
                    j.alias("j"), "own", "node", "copies", "set"))
 
     def checked(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("least", "ascending"), ("i", "ascending"), ("j", "ascending")]).combine_chunks()
+        table = table.sort_by([(c, "ascending") for c in ("least", "i", "j", "own")]).combine_chunks()
         group = np.stack([table[c].to_numpy() for c in ("least", "i", "j")])
         starts = np.flatnonzero(np.r_[True, (group[:, 1:] != group[:, :-1]).any(axis=0)])
         own, copies = table["own"].to_numpy(), table["copies"].to_numpy()
         first, others = np.arange(len(table)), np.zeros(len(table), np.int64)
         for a, b in zip(starts, [*starts[1:], len(table)]):
-            rows = [np.frombuffer(s, np.uint64) for s in table["set"].slice(a, b - a).to_pylist()]
-            length, common = np.array([len(r) for r in rows]), _common(rows)
-            close = common >= threshold * (length[:, None] + length - common) - 1e-6
-            np.fill_diagonal(close, False)
-            if group[1, a] != group[2, a]:
-                close &= own[a:b, None] != own[a:b]
-            others[a:b] = close @ copies[a:b]
-            first[a:b] = a + _connected(b - a, *np.nonzero(close))
+            sets = [np.frombuffer(s, np.uint64) for s in table["set"].slice(a, b - a).to_pylist()]
+            linked, others[a:b] = _links(sets, own[a:b], copies[a:b], group[1, a] != group[2, a], threshold)
+            first[a:b] = a + linked
         return pa.table([table["node"], table["node"].take(pa.array(first)), pa.array(others)],
                         ["node", "first", "others"])
 

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
@@ -48,6 +49,7 @@ def test_exact_copies(spark, docs):
 @pytest.mark.parametrize("block", [512, 2])
 def test_near_copies(spark, monkeypatch, block):
     monkeypatch.setattr(near_dup, "BLOCK", block)
+    monkeypatch.setattr(near_dup, "BUCKET", block)
     draw, texts = random.Random(5), [None, "", "a b", "a b"]
     for group in range(4):
         own = words(group, 80).split()
@@ -78,6 +80,7 @@ def test_a_large_group_of_near_copies_is_verified_in_small_parts(spark, monkeypa
         return apply(self, func, schema)
 
     monkeypatch.setattr(near_dup, "BLOCK", 4)
+    monkeypatch.setattr(near_dup, "CONTENT", 400)
     monkeypatch.setattr(GroupedData, "applyInArrow", measured)
     base = words(3, 80)
     table = spark.createDataFrame([(k, f"{base} {k}") for k in range(200)], "doc_id long, text string")
@@ -86,6 +89,31 @@ def test_a_large_group_of_near_copies_is_verified_in_small_parts(spark, monkeypa
     assert len(largest) == 1 and largest[0] < 100
 
 
+@pytest.mark.parametrize("tile", [3, 7, 512])
+@pytest.mark.parametrize("across", [False, True])
+def test_sets_are_linked_as_pair_by_pair(monkeypatch, tile, across):
+    monkeypatch.setattr(near_dup, "TILE", tile)
+    draw = random.Random(tile)
+    base = [set(draw.sample(range(10**6), 40)) for _ in range(4)]
+    sets = [set(draw.sample(sorted(base[i % 4]), 40 - i % 5)) | {10**7 + draw.randrange(30)} for i in range(30)]
+    own, copies = np.repeat([0, 1], 15) * across, np.arange(1, 31)
+    close = np.array([[i != j and (not across or own[i] != own[j]) and len(a & b) >= 0.8 * len(a | b)
+                       for j, b in enumerate(sets)] for i, a in enumerate(sets)])
+    first, others = near_dup._links([np.array(sorted(s), np.uint64) for s in sets], own, copies, across, 0.8)
+    assert others.tolist() == (close @ copies).tolist()
+    assert first.tolist() == near_dup._connected(30, *np.nonzero(close)).tolist()
+
+
+def test_a_large_bucket_is_searched_as_pair_by_pair():
+    draw, least = np.random.default_rng(3), near_dup.least_matches(0.8, 1e-5)
+    values = draw.integers(0, 9, (5, near_dup.HASHES)).astype(np.uint16)[draw.integers(0, 5, 120)]
+    edited = draw.random(values.shape) < 0.2
+    values[edited] = draw.integers(100, 60_000, edited.sum())
+    pairs = [(i, j) for i in range(120) for j in range(i) if all(
+        (values[i, :16 * k] == values[j, :16 * k]).sum() >= m for k, m in enumerate(least, 1))]
+    assert near_dup._searched(values, least).tolist() == near_dup._connected(120, *np.array(pairs).T).tolist()
+
+
 def test_mixture(spark):
     table = spark.createDataFrame([(i, words(i, 1 + i % 40), "abc"[i % 3] if i % 50 else None) for i in range(1500)],
                                   "doc_id long, text string, source string")
