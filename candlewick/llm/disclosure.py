@@ -4,8 +4,9 @@ E-mail addresses, IP addresses, card and phone numbers are found by pattern.  Re
 not enough when a rare word is only found in documents with one number: whoever reads the word
 knows the number.  How strongly a term reveals an entity is its pointwise mutual
 information with the entity over the corpus, as a share of the entity's own information content;
-terms above one threshold are generalised, above a higher one removed.  All steps are built-in
-Spark expressions.
+terms above one threshold are generalised, above a higher one removed.  Words that announce a kind
+of personal data, whatever its value, are weighed in the same way against the kind as a whole.  All
+steps are built-in Spark expressions.
 """
 
 from __future__ import annotations
@@ -89,28 +90,47 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(plain), F.lit(_TERM), F.lit(0)))
 
 
-def revealing_terms(docs: DataFrame, found: DataFrame, text_col: str = "text",
-                    general: float = 0.9, remove: float = 0.97, support: int = 2) -> DataFrame:
+def _holders(found: DataFrame) -> DataFrame:
+    """Different texts with each entity and, under the empty ``value``, with each kind of entity."""
+    holders = found.groupBy("kind", "value", "text_hash").agg(F.count("*").alias("times"))
+    # All entities of a text are in the same documents.
+    kinds = holders.groupBy("kind", F.lit("").alias("value"), "text_hash").agg(F.max("times").alias("times"))
+    return saved(holders.union(kinds), "disclosure-holders")
+
+
+def _terms_beside(docs: DataFrame, holders: DataFrame, text_col: str) -> DataFrame:
+    """The different terms of all texts with personal data."""
+    text = text_of(text_col)
+    return saved(docs.select(F.xxhash64(text).alias("text_hash"), text.alias("text"))
+                 .join(holders.select("text_hash").distinct(), "text_hash", "left_semi")
+                 .dropDuplicates(["text_hash"])
+                 .select("text_hash", F.explode(_terms(F.col("text"))).alias("term")), "disclosure-terms")
+
+
+def revealing_terms(docs: DataFrame, holders: DataFrame, terms: DataFrame, text_col: str = "text",
+                    general: float = 0.9, remove: float = 0.97, support: int = 2,
+                    kind_support: int = 5) -> DataFrame:
     """Terms that reveal an entity: ``kind``, ``value``, ``term``, ``disclosure``, ``action``.
 
-    ``found`` has one row per document and different entity in it: ``kind``, ``value`` and
-    ``text_hash``, that of the whole text.  Terms count anywhere in a document.  A term needs
-    ``support`` different texts with the entity, so copies of one text are one piece of evidence.
-    ``disclosure`` is 1 when the term occurs in documents with the entity only.
+    An empty ``value`` stands for any entity of the kind.  ``holders`` has one row per entity and
+    different text with it: ``kind``, ``value``, ``text_hash`` and ``times``, the documents with this
+    text; ``terms`` has the terms of these texts.  Terms count anywhere in a document.  A term needs
+    ``support`` different texts with the entity, or ``kind_support`` with the kind, so copies of one
+    text are one piece of evidence.  ``disclosure`` is 1 when the term occurs in documents with the
+    entity only.
     """
-    text = text_of(text_col)
-    words = saved(docs.select(F.explode(_terms(text)).alias("term")).groupBy("term").agg(
+    words = saved(docs.select(F.explode(_terms(text_of(text_col))).alias("term")).groupBy("term").agg(
         F.count("*").alias("occurs")).where(F.col("occurs") >= support), "disclosure-words")
-    holders = found.groupBy("kind", "value", "text_hash").agg(F.count("*").alias("times"))
-    known = (holders.groupBy("kind", "value").agg(F.sum("times").alias("known"), F.count("*").alias("texts"))
-             .where(F.col("texts") >= support).drop("texts"))
-    holders = saved(holders.join(known, ["kind", "value"]), "disclosure-holders")
-    terms = (docs.select(F.xxhash64(text).alias("text_hash"), text.alias("text"))
-             .join(holders.select("text_hash").distinct(), "text_hash", "left_semi")
-             .select("text_hash", F.explode(_terms(F.col("text"))).alias("term")).distinct())
-    together = (terms.join(holders, "text_hash").groupBy("kind", "value", "known", "term")
-                .agg(F.sum("times").alias("together"), F.count("*").alias("texts"))
-                .where(F.col("texts") >= support))
+    enough = F.col("texts") >= F.when(F.col("value") == "", kind_support).otherwise(support)
+    known = holders.groupBy("kind", "value").agg(F.sum("times").alias("known"), F.count("*").alias("texts")).where(enough)
+    named = F.col("value") != ""
+    # There are only as many kinds as KINDS has, so their rows are sent to every task.
+    held = holders.where(named).join(known.where(named).select("kind", "value"), ["kind", "value"], "left_semi").union(
+        holders.where(~named).select("kind", "value", "text_hash", "times"))
+    together = (terms.join(held, "text_hash").groupBy("kind", "value", "term")
+                .agg(F.sum("times").alias("together"), F.count("*").alias("texts")).where(enough).drop("texts"))
+    together = together.where(named).join(known.drop("texts"), ["kind", "value"]).union(
+        together.where(~named).join(F.broadcast(known.where(~named).drop("texts")), ["kind", "value"]))
     total = float(docs.count())
     share = F.least(F.col("together") / F.col("occurs"), F.lit(1.0))
     content = F.log2(F.greatest(F.lit(total) / F.col("known"), F.lit(2.0)))
@@ -127,7 +147,8 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     A span has ``kind`` (email, ip, card, phone; ``general`` or ``remove`` for a term), ``start``
     and ``end`` in characters, end exclusive; spans are in order of start, then of kind.  A
-    term is marked wherever it occurs in a document that names the entity.  Null counts as
+    term is marked wherever it occurs in a document that names the entity, or any of the kind
+    when the term reveals the kind.  Null counts as
     empty and has no spans.  Rows that share an id share their terms; rows without an id have
     personal data only.  An input column ``spans`` is replaced.
     """
@@ -137,16 +158,21 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         e["kind"].alias("kind"), e["value"].alias("value"))))
     found = saved(docs.where(text.rlike("[0-9@]")).select(
         F.col(id_col).alias("_id"), F.xxhash64(text).alias("text_hash"), F.inline(different)), "disclosure-entities")
-    revealing = revealing_terms(docs, found, text_col, general, remove)
+    holders = _holders(found)
+    beside = _terms_beside(docs, holders, text_col)
+    revealing = saved(revealing_terms(docs, holders, beside, text_col, general, remove), "disclosure-revealing")
 
     def either(action: str) -> Column:
         terms = F.array_sort(F.collect_set(F.when(F.col("action") == action, F.col("term"))))
         return F.when(F.size(terms) > 0, F.concat(
             F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(terms, "|"), F.lit(r")(?!\p{L})")))
 
-    named = found.select("_id", "kind", "value").distinct()
-    by_doc = saved(named.join(revealing, ["kind", "value"]).groupBy("_id").agg(
-        *[either(a).alias(f"_{a}") for a in TERMS]), "disclosure-documents")
+    by_text = (beside.join(revealing, "term").join(holders, ["text_hash", "kind", "value"])
+               .groupBy("text_hash").agg(*[either(a).alias(f"_{a}") for a in TERMS]))
+    named = found.select("_id", "text_hash").distinct().join(by_text, "text_hash")
+    patterns = [F.array_sort(F.collect_set(f"_{a}")) for a in TERMS]
+    by_doc = saved(named.groupBy("_id").agg(*[F.when(F.size(p) > 0, F.array_join(p, "|")).alias(f"_{a}")
+                                              for p, a in zip(patterns, TERMS)]), "disclosure-documents")
 
     def terms(rank: int, action: str) -> Column:
         hits = F.transform(_matches(text, F.col(f"_{action}")), lambda m: F.struct(

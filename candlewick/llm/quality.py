@@ -121,7 +121,8 @@ def add_score(docs: DataFrame, model: RuleModel, text_col: str = "text",
               name: str = "score") -> DataFrame:
     """``docs`` with the model's score, from 0 to 1; null counts as an empty text.  An input
     column of that name is replaced."""
-    stats = {f"_{n}": c for n, c in statistics(text_col).items()}
-    rules = tuple(Rule(tuple((f"_{n}", a, v) for n, a, v in r.conditions), r.weight) for r in model.rules)
+    free = "_" * (1 + max(len(c) - len(c.lstrip("_")) for c in docs.columns))  # no column begins so
+    stats = {free + n: c for n, c in statistics(text_col).items()}
+    rules = tuple(Rule(tuple((free + n, a, v) for n, a, v in r.conditions), r.weight) for r in model.rules)
     return (without(docs, name).withColumns(stats)
             .withColumn(name, RuleModel(rules, model.intercept).score()).drop(*stats))

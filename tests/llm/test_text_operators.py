@@ -187,6 +187,43 @@ def test_terms_anywhere_in_a_document_reveal_its_personal_data(spark):
     assert not any(terms[k] for k in range(6, len(texts)))  # copies of one text are no evidence
 
 
+def test_words_that_announce_a_kind_of_personal_data(spark):
+    # Invented numbers, each in one text only; "rufnummer" stands beside them and nowhere else.
+    texts = [*[f"rufnummer: +1 (988) 555-{2000 + k}, {words(k, 9)}" for k in range(6)],
+             *[f"ordinary words {k} here" for k in range(60)], "ordinary +1 (988) 555-3000"]
+    got = disclosure.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    terms = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.spans if s.kind in disclosure.TERMS]
+             for r in got.collect()}
+    assert all(terms[k] == (["rufnummer"] if k < 6 else []) for k in range(len(texts)))
+
+
+def test_base_spans_equal_a_plain_search(spark):
+    draw = random.Random(11)
+    parts = ["a.b@c-d.e", "@", ".", "1.2.3.4", "256.1.1.1", "4785380592391139", "4785 3805-9239 1139", "+1 (98) 555-24857",
+             "+", " ", "7", "é", "😀", "x", "-", "(", ")", "\n"]  # made-up pieces of personal data
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 12))) for _ in range(400)]
+
+    def luhn(value):
+        digits = [int(c) for c in reversed(re.sub("[^0-9]", "", value))]
+        return 14 <= len(digits) <= 19 and sum(d if k % 2 == 0 else sum(divmod(2 * d, 10)) for k, d in enumerate(digits)) % 10 == 0
+
+    plain = {"email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", lambda v: True),
+             "ip": (r"[0-9]+(?:\.[0-9]+){3}", lambda v: all(int(p) <= 255 for p in v.split("."))),
+             "card": (r"[0-9](?:[\x20-]?[0-9])+", luhn),
+             "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: 10 <= len(re.sub("[^0-9]", "", v)) <= 15)}
+    got = disclosure.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    for r in got.collect():
+        want = sorted((m.start(), k, m.end()) for k, (p, valid) in enumerate(plain.values())
+                      for m in re.finditer(p, texts[r.doc_id]) if valid(m[0]))
+        assert [(s.start, s.rank, s.end) for s in r.spans if s.kind in plain] == want, texts[r.doc_id]
+
+
+def test_scores_keep_columns_named_like_statistics(spark):
+    table = spark.createDataFrame([(1, "some text", "a", "b")], "doc_id long, text string, _digits string, __words string")
+    got = quality.add_score(table, quality.RuleModel((), 0.0)).first()
+    assert (got._digits, got["__words"], got.score) == ("a", "b", 0.5)
+
+
 def test_quality_rules_hold_out(spark):
     rows = [(i, words(i, 50).upper() if i % 4 == 0 else words(i, 50), int(i % 4 > 0)) for i in range(400)]
     table = spark.createDataFrame([*rows, (900, None, None), (901, "", None)], "doc_id long, text string, quality int")
