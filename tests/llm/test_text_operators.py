@@ -195,6 +195,11 @@ def test_words_that_announce_a_kind_of_personal_data(spark):
     terms = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.spans if s.kind in disclosure.TERMS]
              for r in got.collect()}
     assert all(terms[k] == (["rufnummer"] if k < 6 else []) for k in range(len(texts)))
+    # Rows that share an id share their terms, and an empty table has no rows.
+    same = spark.createDataFrame([(k // 2 if k < 6 else k, t) for k, t in enumerate(texts)], "doc_id long, text string")
+    got = disclosure.find_personal_data(same)
+    assert got.where("exists(spans, s -> s.kind = 'remove')").count() == 6 and got.count() == len(texts)
+    assert disclosure.find_personal_data(same.limit(0)).count() == 0
 
 
 def test_base_spans_equal_a_plain_search(spark):
