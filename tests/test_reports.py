@@ -2,6 +2,7 @@
 
 import json
 import random
+import re
 from datetime import datetime, timedelta, timezone
 from decimal import ROUND_HALF_UP, Decimal
 from pathlib import Path
@@ -125,6 +126,15 @@ def test_price_ranges_equal_a_search_of_all_ticks(spark):
         assert tuple(v.replace(tzinfo=timezone.utc) if isinstance(v, datetime) else v for v in r[4:]) == want
 
 
+def test_cells_of_long_spans_are_not_sent_to_every_task(spark):
+    spans = spark.range(5).selectExpr("id", "'A' AS symbol", "timestamp'2024-01-01' AS a", "timestamp'2024-03-01' AS b")
+    ticks = spark.createDataFrame([(1, "A", 1.0, T0)], "seq long, symbol string, price double, ts timestamp")
+    found = portfolio.price_ranges(spans, ticks, "a", "b")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # Both lookups, of cells and of single ticks, shuffle the rows that a span is turned into.
+    assert len(re.findall("SortMergeJoin.*Inner", plan)) == 2
+
+
 def test_signals_with_history_and_corrections(spark, landed):
     import math
     bars = [(n, T0, "A", "1m", T0 + timedelta(minutes=n - 60), T0 + timedelta(minutes=n - 59), *[100.0 - n] * 4, 1.0) for n in range(62)]
