@@ -191,9 +191,9 @@ def candles_dropping_late(ticks: DataFrame, sizes: Sequence[str] = DEFAULT_SIZES
     return built.select(*CANDLE_COLUMNS), late
 
 
-def late_corrections(ticks: DataFrame, sizes: Sequence[str] = DEFAULT_SIZES, time_col: str = "ts",
-                     order_col: str = "seq", rows_per_bucket: int = scan.ROWS_PER_BUCKET) -> DataFrame:
-    """Candles that a zero-grace job got wrong: one row per window that holds a late tick.
+def live_and_final_candles(ticks: DataFrame, sizes: Sequence[str] = DEFAULT_SIZES, time_col: str = "ts",
+                           order_col: str = "seq", rows_per_bucket: int = scan.ROWS_PER_BUCKET) -> DataFrame:
+    """Every window as a zero-grace job leaves it and as it should be, with its number of ``ticks`` and ``late_ticks``.
 
     ``open`` to ``volume`` cover all ticks, ``live_open`` to ``live_volume`` those that were in time (null if none
     was); both come from one aggregate."""
@@ -204,13 +204,17 @@ def late_corrections(ticks: DataFrame, sizes: Sequence[str] = DEFAULT_SIZES, tim
     in_time = [a.alias(f"live_{c}") for a, c in zip(
         _ohlcv_aggs("_live_price", f"_live_{order_col}", "_live_volume"), CANDLE_COLUMNS[4:])]
     windows = tagged.groupBy("symbol", "window_size", "_start_us", "window_end").agg(
-        F.count(F.when(F.col("late"), True)).alias("late_ticks"),
-        *_ohlcv_aggs("price", order_col, "volume")[:5], *in_time)
-    return windows.where("late_ticks > 0").select(
-        "symbol", "window_size", F.timestamp_micros("_start_us").alias("window_start"), "window_end", "late_ticks",
+        F.count(F.when(F.col("late"), True)).alias("late_ticks"), *_ohlcv_aggs("price", order_col, "volume"), *in_time)
+    return windows.select(
+        "symbol", "window_size", F.timestamp_micros("_start_us").alias("window_start"), "window_end", "ticks", "late_ticks",
         *CANDLE_COLUMNS[4:], *[f"live_{c}" for c in CANDLE_COLUMNS[4:]])
 
 
+def late_corrections(windows: DataFrame) -> DataFrame:
+    """Candles that a zero-grace job got wrong: those of ``live_and_final_candles`` that hold a late tick."""
+    return windows.where("late_ticks > 0").drop("ticks")
+
+
 def live_and_final_closes(ticks: DataFrame, sizes: Sequence[str] = DEFAULT_SIZES) -> DataFrame:
     """Per symbol and window the close over all ticks (``corrected``) and over those in time (``live``)."""
     tagged = tag_late(ticks, sizes)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from candlewick import session
 from candlewick.functions import timewin
 from candlewick.operators import candles as C
-from candlewick.operators import dedupe, feed
+from candlewick.operators import dedupe, feed, scan
 from candlewick.sources import sinks, tables
 from candlewick.sources.versions import VersionedTables
 
@@ -161,13 +161,16 @@ def candle_corrections(spark: SparkSession, root: str, table: str | None = None)
     schema = "symbol string, window_size string, window_start timestamp, window_end timestamp, " + ", ".join(
         f"{c} double" for c in C.CANDLE_COLUMNS[4:])
     part = F.concat_ws("-", "window_size", timewin.utc_date("window_start").cast("string")).alias("part")
-    ticks = _ticks(spark, root)
+    landed = tables.tick_records(spark, root)
+    # Arrival ranges are taken from the landed column, which needs no shuffle.
+    ticks = C.distinct_ticks(scan.with_buckets(landed.select("seq", "symbol", "price", "volume", "ts"), "seq"))
+    windows = C.live_and_final_candles(ticks)
+    # Live and corrected candles are read from one table, so ticks are put in order once.
+    windows = sinks.stored(windows.where("late_ticks > 0") if store.version else windows, session.run_dir(spark, "live_candles"))
     if not store.version:
-        live, _ = C.candles_dropping_late(ticks)
-        store.commit({"candles": live.select("*", part)})
-    path = session.run_dir(spark, "late_candles")
-    C.late_corrections(ticks).write.parquet(path)
-    wrong = spark.read.parquet(path)
+        live = windows.where("ticks > late_ticks").where(F.col("window_end") <= landed.select(F.max("ts")).scalar())
+        store.commit({"candles": live.select(*C.CANDLE_COLUMNS[:4], *[F.col(f"live_{c}").alias(c) for c in C.CANDLE_COLUMNS[4:]], part)})
+    wrong = C.late_corrections(windows)
     store.upsert("candles", wrong.select(*C.CANDLE_COLUMNS, part), ["symbol", "window_size", "window_start"], schema)
     return wrong
 

@@ -125,3 +125,15 @@ def test_record_time_windows(spark):
     df = spark.createDataFrame(rows, "symbol string, price double, volume double, ts timestamp, record_ts timestamp, seq long")
     got = C.candles(df, "1m", time_col="record_ts").collect()
     assert [(_utc(r.window_start), r.open, r.close) for r in got] == [(at(60), 1.0, 2.0)]
+
+
+def test_live_and_final_candles_come_from_one_table(spark):
+    ticks = make_ticks(spark, [(0, 5, 1), (30, 7, None), (70, 6, 2), (20, 9, 4), (4000, 3, 1), (65, 1, 1), (4001, 2, 2)])
+    both = C.live_and_final_candles(ticks)
+    keys, values = C.CANDLE_COLUMNS[:4], C.CANDLE_COLUMNS[4:]
+    live = both.where("ticks > late_ticks").select(*keys, *[f"live_{c}" for c in values])
+    in_time, _ = C.candles_dropping_late(ticks, closed_only=False)
+    assert sorted(map(tuple, live.collect())) == sorted(map(tuple, in_time.collect()))
+    assert sorted(map(tuple, both.select(*keys, *values).collect())) == sorted(map(tuple, C.multi_candles(ticks).collect()))
+    # The fourth tick is late for its minute, the sixth for all three sizes.
+    assert both.agg({"late_ticks": "sum"}).first()[0] == C.late_corrections(both).agg({"late_ticks": "sum"}).first()[0] == 4
