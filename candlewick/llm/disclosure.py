@@ -98,13 +98,10 @@ def _holders(found: DataFrame) -> DataFrame:
     return saved(holders.union(kinds), "disclosure-holders")
 
 
-def _terms_beside(docs: DataFrame, holders: DataFrame, text_col: str) -> DataFrame:
+def _terms_beside(named: DataFrame) -> DataFrame:
     """The different terms of all texts with personal data."""
-    text = text_of(text_col)
-    return saved(docs.select(F.xxhash64(text).alias("text_hash"), text.alias("text"))
-                 .join(holders.select("text_hash").distinct(), "text_hash", "left_semi")
-                 .dropDuplicates(["text_hash"])
-                 .select("text_hash", F.explode(_terms(F.col("text"))).alias("term")), "disclosure-terms")
+    return saved(named.select("text_hash", "terms").dropDuplicates(["text_hash"])
+                 .select("text_hash", F.explode("terms").alias("term")), "disclosure-terms")
 
 
 def revealing_terms(docs: DataFrame, holders: DataFrame, terms: DataFrame, text_col: str = "text",
@@ -156,10 +153,13 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     text = text_of(text_col)
     different = F.array_distinct(F.transform(entities(text), lambda e: F.struct(
         e["kind"].alias("kind"), e["value"].alias("value"))))
-    found = saved(docs.where(text.rlike("[0-9@]")).select(
-        F.col(id_col).alias("_id"), F.xxhash64(text).alias("text_hash"), F.inline(different)), "disclosure-entities")
+    # One row per document with personal data; only these texts are cut into terms, where they are read.
+    row = F.filter(F.array(F.struct(different.alias("entities"))), lambda r: F.size(r["entities"]) > 0)
+    named = saved(docs.where(text.rlike("[0-9@]")).select(F.col(id_col).alias("_id"), text.alias("text"), F.inline(row)).select(
+        "_id", F.xxhash64("text").alias("text_hash"), "entities", _terms(F.col("text")).alias("terms")), "disclosure-entities")
+    found = named.select("_id", "text_hash", F.inline("entities"))
     holders = _holders(found)
-    beside = _terms_beside(docs, holders, text_col)
+    beside = _terms_beside(named)
     revealing = saved(revealing_terms(docs, holders, beside, text_col, general, remove), "disclosure-revealing")
 
     def either(action: str) -> Column:
@@ -169,9 +169,9 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     by_text = (beside.join(revealing, "term").join(holders, ["text_hash", "kind", "value"])
                .groupBy("text_hash").agg(*[either(a).alias(f"_{a}") for a in TERMS]))
-    named = found.select("_id", "text_hash").distinct().join(by_text, "text_hash")
+    marked = named.select("_id", "text_hash").distinct().join(by_text, "text_hash")
     patterns = [F.array_sort(F.collect_set(f"_{a}")) for a in TERMS]
-    by_doc = saved(named.groupBy("_id").agg(*[F.when(F.size(p) > 0, F.array_join(p, "|")).alias(f"_{a}")
+    by_doc = saved(marked.groupBy("_id").agg(*[F.when(F.size(p) > 0, F.array_join(p, "|")).alias(f"_{a}")
                                               for p, a in zip(patterns, TERMS)]), "disclosure-documents")
 
     def terms(rank: int, action: str) -> Column:

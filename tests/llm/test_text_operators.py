@@ -310,3 +310,16 @@ def test_components_of_chains_stars_and_pairs(spark):
     got = near_dup.components(spark.createDataFrame(links + links[:9], "a long, b long")).collect()
     assert sorted(tuple(r) for r in got) == sorted(root.items())
     assert near_dup.components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_terms_are_taken_without_moving_texts(spark, monkeypatch):
+    plans, saved = {}, disclosure.saved
+
+    def recorded(rows, job):
+        plans[job] = rows._jdf.queryExecution().executedPlan().toString()
+        return saved(rows, job)
+
+    monkeypatch.setattr(disclosure, "saved", recorded)
+    docs = spark.createDataFrame([(1, "write to someone@example.com"), (2, "nothing here"), (3, None)], "doc_id long, text string")
+    assert [len(r.spans) for r in disclosure.find_personal_data(docs).orderBy("doc_id").collect()] == [1, 0, 0]
+    assert "text_hash#" in plans["disclosure-terms"] and " text#" not in plans["disclosure-terms"]
