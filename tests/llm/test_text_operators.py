@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import random
 import re
+import timeit
 from collections import Counter
 from itertools import combinations
 
@@ -12,8 +13,8 @@ import pytest
 from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
-from candlewick.llm import (chat, disclosure, exact_dedup, mixing, near_dup, ngram_lm, packing, quality,
-                            simhash, warc)
+from candlewick.llm import (chat, disclosure, exact_dedup, hashing, mixing, near_dup, ngram_lm, packing,
+                            quality, simhash, warc)
 from candlewick.llm.jobs import tokenizer_definition
 
 DDL = "doc_id long, text string, source string, kept string"
@@ -89,6 +90,23 @@ def test_a_large_group_of_near_copies_is_verified_in_small_parts(spark, monkeypa
     assert len(largest) == 1 and largest[0] < 100
 
 
+def test_different_values_are_found_text_by_text():
+    draw = np.random.default_rng(4)
+    bounds = np.r_[0, np.cumsum(np.r_[0, draw.integers(0, 1500, 700), 0])]
+    values = draw.integers(0, 2**63, 5000).astype(np.uint64)[draw.integers(0, 5000, bounds[-1])]
+    got, count, starts = hashing.distinct(values, bounds)
+    for k, (a, b) in enumerate(zip(bounds, bounds[1:])):
+        own = slice(starts[k], starts[k + 1])
+        want = np.unique(values[a:b], return_counts=True)
+        assert (got[own] == want[0]).all() and (count[own] == want[1]).all()
+    assert len(hashing.distinct(values[:0], np.zeros(3, int))[0]) == 0
+    # Sorting the values of all texts together takes ten times as long.
+    text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    apart, together = (min(timeit.repeat(f, number=1, repeat=3)) for f in (
+        lambda: hashing.distinct(values, bounds), lambda: np.lexsort((values, text))))
+    assert apart < together
+
+
 @pytest.mark.parametrize("tile", [3, 7, 512])
 @pytest.mark.parametrize("across", [False, True])
 def test_sets_are_linked_as_pair_by_pair(monkeypatch, tile, across):
