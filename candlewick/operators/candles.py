@@ -22,6 +22,7 @@ from candlewick.functions import timewin
 from candlewick.operators import scan
 
 DEFAULT_SIZES = ("1m", "5m", "1h")
+CLOCK_ROWS = 1 << 17  # ticks that one task scans for the stream clock; it has no keys, so totals stay few
 
 CANDLE_COLUMNS = ["symbol", "window_size", "window_start", "window_end",
                   "open", "high", "low", "close", "volume"]
@@ -223,6 +224,32 @@ def live_and_final_closes(ticks: DataFrame, sizes: Sequence[str] = DEFAULT_SIZES
         F.max_by("price", "seq").alias("corrected"), F.max_by(*in_time).alias("live"))
 
 
+def compare_candles(one: DataFrame, two: DataFrame, first: str, second: str) -> DataFrame:
+    """Per symbol and size, how many candles the sides named ``first`` and ``second`` have, how many windows only
+    one has, and how many shared windows hold candles that differ (volumes by more than a billionth).
+
+    Both sides meet in one hash aggregate, so neither is sorted or joined."""
+    keys, values = CANDLE_COLUMNS[:3], CANDLE_COLUMNS[4:]
+    sides = one.select(*keys, *values, F.lit(True).alias("_one")).unionByName(
+        two.select(*keys, *values, F.lit(False).alias("_one")))
+    windows = sides.groupBy(*keys).agg(
+        F.count_if("_one").alias("_ones"), F.count_if(~F.col("_one")).alias("_twos"),
+        *[f(c).alias(f"{name}_{c}") for c in values
+          for name, f in (("min", F.min), ("max", F.max), ("filled", F.count))])
+    same = F.lit(True)
+    for c in values:
+        low, high, filled = (F.col(f"{name}_{c}") for name in ("min", "max", "filled"))
+        near = low.eqNullSafe(high)
+        if c == "volume":
+            near = near | (high - low <= F.greatest(F.abs(low), F.abs(high)) * 1e-9)
+        same = same & near & filled.isin(0, F.col("_ones") + F.col("_twos"))
+    both = (F.col("_ones") > 0) & (F.col("_twos") > 0)
+    return windows.groupBy("symbol", "window_size").agg(
+        F.sum("_ones").alias(f"{first}_candles"), F.sum("_twos").alias(f"{second}_candles"),
+        F.count_if(F.col("_twos") == 0).alias(f"only_in_{first}"),
+        F.count_if(F.col("_ones") == 0).alias(f"only_in_{second}"), F.count_if(both & ~same).alias("different"))
+
+
 def late_report(ticks: DataFrame, sizes: Sequence[str] = DEFAULT_SIZES, time_col: str = "ts",
                 order_col: str = "seq", rows_per_bucket: int = scan.ROWS_PER_BUCKET) -> DataFrame:
     """Per symbol and size: ticks seen and ticks a zero-grace candle job would drop as late."""

@@ -99,7 +99,9 @@ def stream_dedupe_ticks(spark: SparkSession, root: str, out: str | None = None,
 
 def stream_equals_batch_candles(spark: SparkSession, root: str, files: int = 3) -> DataFrame:
     """Candles of the stream, fed the ticks in ``files`` files with a stop after each, against those of one
-    batch: how many each side has per symbol and size, and how many are missing or differ."""
+    batch: how many each side has per symbol and size, and how many are missing or differ.
+
+    A file lands in as many parts as tasks write it, and the stream takes them together."""
     out = session.run_dir(spark, "stream_equals_batch")
     ticks = tables.tick_records(spark, root)
     first, last = ticks.agg(F.min("seq"), F.max("seq")).first()
@@ -107,24 +109,10 @@ def stream_equals_batch_candles(spark: SparkSession, root: str, files: int = 3)
     edges = [first + (last + 1 - first) * i // files for i in range(files + 1)]
     for low, high in zip(edges, edges[1:]):
         part = ticks.where((F.col("seq") >= low) & (F.col("seq") < high))
-        part.coalesce(1).write.mode("append").parquet(f"{out}/landed/tick_records.parquet")
+        part.write.mode("append").parquet(f"{out}/landed/tick_records.parquet")
         stream_closed_candles(spark, f"{out}/landed", f"{out}/job")
-    batch, _ = C.candles_dropping_late(C.distinct_ticks(ticks))
-    keys, values = CANDLE_COLUMNS[:3], CANDLE_COLUMNS[4:]
-
-    def side(candles: DataFrame, name: str) -> DataFrame:
-        return candles.groupBy(*keys).agg(F.count("*").alias(f"{name}_candles"), F.min(F.struct(*values)).alias(name))
-
-    both = side(batch, "batch").join(side(SC.read_closed_candles(spark, f"{out}/job"), "stream"), keys, "full")
-    a, b = F.col("batch"), F.col("stream")
-    near = a["volume"].eqNullSafe(b["volume"]) | (F.abs(a["volume"] - b["volume"]) <= F.abs(a["volume"]) * 1e-9)
-    same = F.coalesce(near, F.lit(False))
-    for c in values[:-1]:
-        same = same & a[c].eqNullSafe(b[c])
-    return both.groupBy("symbol", "window_size").agg(
-        *[F.coalesce(F.sum(f"{s}_candles"), F.lit(0)).alias(f"{s}_candles") for s in ("batch", "stream")],
-        F.count_if(b.isNull()).alias("only_in_batch"), F.count_if(a.isNull()).alias("only_in_stream"),
-        F.count_if(a.isNotNull() & b.isNotNull() & ~same).alias("different"))
+    batch, _ = C.candles_dropping_late(C.distinct_ticks(ticks), rows_per_bucket=C.CLOCK_ROWS)
+    return C.compare_candles(batch, SC.read_closed_candles(spark, f"{out}/job"), "batch", "stream")
 
 
 def live_trading_chain(spark: SparkSession, root: str, out: str | None = None, max_files: int | None = None,

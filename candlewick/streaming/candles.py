@@ -29,13 +29,11 @@ from candlewick.streaming import commits
 PARTIAL_KEYS = ["symbol", "window_size", "_size_us", "_start_us"]
 
 
-def _partials(df: DataFrame) -> DataFrame:
-    return df.groupBy(*PARTIAL_KEYS).agg(
-        F.min_by("price", "seq").alias("open"), F.min("seq").alias("open_seq"),
-        F.max_by("price", "seq").alias("close"), F.max("seq").alias("close_seq"),
-        F.max("price").alias("high"), F.min("price").alias("low"),
-        F.sum("volume").alias("volume"),
-    )
+def _partials(ticks: DataFrame) -> DataFrame:
+    """Every tick as a partial candle of its own, so that ticks and open windows meet in one aggregate."""
+    return ticks.select(
+        *PARTIAL_KEYS, F.col("price").alias("open"), F.col("seq").alias("open_seq"), F.col("price").alias("close"),
+        F.col("seq").alias("close_seq"), F.col("price").alias("high"), F.col("price").alias("low"), "volume")
 
 
 def _merge(parts: DataFrame) -> DataFrame:
@@ -61,7 +59,7 @@ def closed_candle_batch(batch: DataFrame, batch_id: int, log: commits.CommitLog,
         tables["overtaken_ticks"] = ticks.filter(F.col("seq") <= F.lit(seq0))
         new = ticks.filter(F.col("seq") > F.lit(seq0))
     clocked = scan.running(new.withColumn("_ts_us", F.unix_micros("ts")), "seq",
-                           {"_clock_us": ("max", "_ts_us")}, inclusive=False)
+                           {"_clock_us": ("max", "_ts_us")}, inclusive=False, rows_per_bucket=C.CLOCK_ROWS)
     if clock0 is not None:
         clocked = clocked.withColumn("_clock_us", F.greatest("_clock_us", F.lit(clock0)))
     clocked = clocked.withColumn("clock", F.timestamp_micros("_clock_us")).persist()
@@ -70,11 +68,11 @@ def closed_candle_batch(batch: DataFrame, batch_id: int, log: commits.CommitLog,
     x = x.withColumn("late", F.coalesce(F.col("_clock_us") >= end_us, F.lit(False)))
     parts = _partials(x.filter(~F.col("late")))
     if opened is not None:
-        parts = _merge(parts.unionByName(opened))
+        parts = parts.unionByName(opened)
     clock1 = max([c for c in (clock0, stats["clock"]) if c is not None], default=None)
     seq1 = max([s for s in (seq0, stats["seq"]) if s is not None], default=None)
     closed = F.lit(False) if clock1 is None else end_us <= F.lit(clock1)
-    parts = parts.withColumn("_closed", closed).persist()
+    parts = _merge(parts).withColumn("_closed", closed).persist()
     tables["candles"] = parts.filter("_closed").select(
         "symbol", "window_size", F.timestamp_micros("_start_us").alias("window_start"),
         F.timestamp_micros(end_us).alias("window_end"), "open", "high", "low", "close", "volume")

@@ -10,10 +10,11 @@ from pathlib import Path
 import pytest
 
 from candlewick import schemas
-from candlewick.operators import portfolio
+from candlewick.operators import candles, portfolio
 from candlewick.plans import candle_jobs, report_jobs, signal_jobs, stream_jobs
 from candlewick.sources import events, sinks
 from candlewick.sources.versions import VersionedTables
+from candlewick.streaming.candles import CANDLES
 
 T0 = datetime(2026, 3, 2, 15, 0, tzinfo=timezone.utc)
 
@@ -167,6 +168,38 @@ def test_stream_and_batch_candles_agree_for_any_cut(spark, landed):
     assert all(r[2] == r[3] > 0 and tuple(r[4:]) == (0, 0, 0) for r in rows)
 
 
+def test_ticks_for_the_stream_are_landed_by_several_tasks(spark, landed, monkeypatch):
+    given, run = [], stream_jobs.stream_closed_candles
+
+    def seen(spark, root, out):
+        given.append(len(files(f"{root}/tick_records.parquet")))
+        return run(spark, root, out)
+
+    root = landed()
+    for part in range(4):
+        rows = [tick(n + 1, n, 5) for n in range(part, 80, 4)]
+        spark.createDataFrame(rows, schemas.LANDED["tick_records"]).coalesce(1).write.mode("append").parquet(
+            f"{root}/tick_records.parquet")
+    monkeypatch.setattr(stream_jobs, "stream_closed_candles", seen)
+    monkeypatch.setattr(stream_jobs.tables, "tick_records", lambda spark, root: spark.read.schema(
+        schemas.LANDED["tick_records"]).parquet(f"{root}/tick_records.parquet").repartition(4))
+    rows = stream_jobs.stream_equals_batch_candles(spark, root, files=2).collect()
+    assert len(given) == 2 and given[0] > 1 and given[1] > given[0] + 1
+    assert len(rows) == 3 and all(r[2] == r[3] > 0 and tuple(r[4:]) == (0, 0, 0) for r in rows)
+
+
+def test_candles_that_are_missing_or_differ_are_counted(spark):
+    def side(*rows):
+        return spark.createDataFrame(
+            [("A", "1m", T0 + timedelta(minutes=m), T0 + timedelta(minutes=m + 1), 1.0, 2.0, low, 1.5, volume)
+             for m, low, volume in rows], CANDLES)
+
+    one = side((0, 1.0, 3.0), (1, 1.0, 3.0), (2, 1.0, None), (3, 1.0, None), (4, 1.0, 3.0), (6, 1.0, 0.0), (8, 1.0, 2.0))
+    two = side((0, 1.0, 3.0 + 1e-12), (1, 0.9, 3.0), (2, 1.0, None), (3, 1.0, 1.0), (5, 1.0, 3.0), (6, 1.0, 0.0), (7, 1.0, 1.0),
+               (7, 1.0, 2.0), (8, 1.0, 2.1))
+    assert [tuple(r) for r in candles.compare_candles(one, two, "old", "new").collect()] == [("A", "1m", 7, 9, 1, 2, 3)]
+
+
 def files(path):
     return {str(p) for p in Path(path).rglob("*.parquet")}
 
